@@ -2,9 +2,10 @@
 
 A window partitioned by a key sorts all of that key's rows in one task. When
 one key can hold a large share of the rows (a best-selling blank), the running
-total is split in two levels: rows are numbered within ``(key, chunk)`` and
+total is split in two levels: rows are aggregated within ``(key, chunk)`` and
 each chunk gets the total of the chunks before it, computed from one row per
-chunk. ``chunk`` must follow the order, e.g. an import batch.
+chunk. ``chunk`` must follow the order, e.g. an import batch or a block of
+sequence numbers.
 """
 
 from __future__ import annotations
@@ -12,18 +13,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Width of a block of sequence numbers used as a chunk.
+SEQ_BLOCK = 1 << 20
 
-def running_sum(df: DataFrame, key: list[str], chunk: list[str], order: list[Column | str],
-                value: Column, out: str) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
 
-    Rows are ordered by ``chunk`` then ``order`` within each key.
+def seq_block(seq: Column) -> Column:
+    return F.floor(seq / F.lit(SEQ_BLOCK)).cast("bigint")
+
+
+def running(df: DataFrame, key: list[str], chunk: list[str], order: list[Column | str],
+            value: Column, out: str, how: str = "sum", inclusive: bool = True) -> DataFrame:
+    """Add ``out``: the running ``sum`` or ``max`` of ``value`` within ``key``.
+
+    Rows are ordered by ``chunk`` then ``order``. ``inclusive`` counts the row
+    itself; otherwise only rows before it. Sums start at 0; maxima are NULL
+    until a non-NULL value is seen.
     """
+    agg = {"sum": F.sum, "max": F.max}[how]
     staged = df.withColumn("_v", value)
-    within = Window.partitionBy(*key, *chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    staged = staged.withColumn("_within", F.sum("_v").over(within))
-    totals = staged.groupBy(*key, *chunk).agg(F.sum("_v").alias("_chunk_total"))
+    upper = 0 if inclusive else -1
+    within = Window.partitionBy(*key, *chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
+    staged = staged.withColumn("_within", agg("_v").over(within))
+    totals = staged.groupBy(*key, *chunk).agg(agg("_v").alias("_chunk_total"))
     before = Window.partitionBy(*key).orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)))
-    joined = staged.join(offsets.drop("_chunk_total"), [*key, *chunk], "left")
-    return joined.withColumn(out, F.col("_offset") + F.col("_within")).drop("_v", "_within", "_offset")
+    offsets = totals.withColumn("_offset", agg("_chunk_total").over(before)).drop("_chunk_total")
+    joined = staged.join(offsets, [*key, *chunk], "left")
+    if how == "sum":
+        combined = F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))
+    else:
+        combined = F.greatest(F.col("_offset"), F.col("_within"))
+    return joined.withColumn(out, combined).drop("_v", "_within", "_offset")
+
+
+def running_sum(df: DataFrame, key: list[str], chunk: list[str], order: list[Column | str],
+                value: Column, out: str) -> DataFrame:
+    """Inclusive running sum of ``value`` within ``key`` (see :func:`running`)."""
+    return running(df, key, chunk, order, value, out, "sum", True)
