@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loomledger.operators import demand as demand_ops
+from loomledger.operators import quality, triage
 from loomledger.operators.classify import classify_titles
 from loomledger.operators.matching import resolve_pairs
 from loomledger.sources import demand_csv, product_pages
@@ -80,3 +81,18 @@ def unmapped_queue(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     queue = _import(spark, folder).unmapped_rows()
     return demand_ops.unmapped_queue(queue, t.keyword_rules, t.product_pages)
+
+
+def triage_unmapped(spark: SparkSession, folder: str) -> DataFrame:
+    """The unmatched queue after operators' map and skip decisions."""
+    t = Tables(spark, folder)
+    imp = _import(spark, folder)
+    mappings = t.sku_mappings.select("product", "size").unionByName(
+        imp.learned_mappings().select("product", "size"))
+    return triage.triage_unmapped(imp.unmapped_rows(), t.inventory_events, mappings)
+
+
+def validate_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every constraint violation of the blanks, mappings and imported demand."""
+    t = Tables(spark, folder)
+    return quality.validate_tables(t.blanks, t.sku_mappings, _import(spark, folder).demand())
