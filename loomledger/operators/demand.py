@@ -86,22 +86,52 @@ def dedupe_demand(uploads: DataFrame) -> DataFrame:
     return mark_fresh(imported_rows(uploads)).select("upload_id", "row_no", "order_id", "fresh")
 
 
+class PriorImports:
+    """What earlier imports left behind, for importing more files incrementally.
+
+    ``fingerprints`` (fingerprint), ``order_ids`` (order_id), ``taken``
+    (blank_id, taken: units already deducted) and ``learned`` (product, size).
+    """
+
+    def __init__(self, fingerprints: DataFrame, order_ids: DataFrame, taken: DataFrame, learned: DataFrame):
+        self.fingerprints = fingerprints
+        self.order_ids = order_ids
+        self.taken = taken
+        self.learned = learned
+
+
 class DemandImport:
     """The whole upload import over a set of files, computed once and shared.
 
     ``rows`` holds every parsed row of the kept files with ``fresh``, and for
     fresh rows the match (``blank_id``, ``tier``, labels). The other outputs
-    derive from it.
+    derive from it. With ``prior`` the files are imported after earlier ones:
+    their fingerprints and order ids count as seen and their deductions as
+    already taken.
     """
 
     def __init__(self, uploads: DataFrame, mappings: DataFrame, blanks: DataFrame, rules: DataFrame,
-                 max_tier: int = 4):
+                 max_tier: int = 4, prior: PriorImports | None = None):
         self.uploads = uploads
         self.mappings = mappings
         self.blanks = blanks
         self.rules = rules
-        self.resolution = resolve_pairs(parse_demand_csv(uploads), mappings, blanks, rules, max_tier)
-        marked = mark_fresh(imported_rows(uploads))
+        self.prior = prior
+        parsed = parse_demand_csv(uploads)
+        self.resolution = resolve_pairs(parsed, mappings, blanks, rules, max_tier)
+        self.fingerprints = upload_fingerprints(uploads)
+        if prior is not None:
+            seen = prior.fingerprints.select("fingerprint").distinct().withColumn("seen", F.lit(True))
+            self.fingerprints = (self.fingerprints.join(seen, "fingerprint", "left")
+                                 .withColumn("duplicate", F.col("duplicate") | F.coalesce("seen", F.lit(False)))
+                                 .drop("seen"))
+        kept = self.fingerprints.filter(~F.col("duplicate"))
+        rows = parsed.join(kept.select("upload_id", "uploaded_at", "file_name", "fingerprint"), "upload_id")
+        marked = mark_fresh(rows)
+        if prior is not None:
+            old = prior.order_ids.select("order_id").distinct().withColumn("old", F.lit(True))
+            marked = (marked.join(old, "order_id", "left")
+                      .withColumn("fresh", F.col("fresh") & ~F.coalesce("old", F.lit(False))).drop("old"))
         self.rows = marked.join(self.resolution, ["product", "size"], "left")
 
     @property
@@ -119,7 +149,10 @@ class DemandImport:
         learned = (self.fresh.filter(F.col("tier").isin(2, 3, 4))
                    .groupBy("product", "size")
                    .agg(F.min_by("brand", arrival()).alias("brand"), F.first("blank_id").alias("blank_id")))
-        return learned.join(self.mappings.select("product", "size"), ["product", "size"], "left_anti") \
+        known = self.mappings.select("product", "size")
+        if self.prior is not None:
+            known = known.unionByName(self.prior.learned.select("product", "size"))
+        return learned.join(known, ["product", "size"], "left_anti") \
             .select("product", "size", "brand", "blank_id")
 
     def movements(self) -> DataFrame:
@@ -128,6 +161,11 @@ class DemandImport:
         counted = running_sum(matched, ["blank_id"], ["uploaded_at", "upload_id"], ["row_no"],
                               F.lit(1), "taken")
         stock = self.blanks.select("blank_id", "current_stock")
+        if self.prior is not None:
+            before = self.prior.taken.groupBy("blank_id").agg(F.sum("taken").alias("taken_before"))
+            stock = (stock.join(before, "blank_id", "left")
+                     .select("blank_id", (F.col("current_stock") - F.coalesce("taken_before", F.lit(0)))
+                             .alias("current_stock")))
         return counted.join(stock, "blank_id", "left").select(
             "order_id", "blank_id", F.lit("CSV_DEDUCTION").alias("movement_type"),
             F.lit(-1).cast("bigint").alias("quantity"),

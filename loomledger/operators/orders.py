@@ -124,13 +124,11 @@ def _exploded(counted: DataFrame, path: str, alias: str) -> DataFrame:
         .alias("pos", alias))
 
 
-def line_items_snapshot(counted: DataFrame) -> DataFrame:
-    """One row per order line ever fetched.
+def line_partials(counted: DataFrame) -> DataFrame:
+    """Per order line: latest values with their arrival, first ids and when first seen.
 
-    Descriptive fields come from the last-arriving fetch containing the line;
-    ``product_id`` and ``variant_id`` from the first. ``line_no`` ranks lines
-    within the order by the arrival of their first fetch, then by position in
-    that fetch's line list.
+    Partials of disjoint sets of fetches merge with :func:`merge_line_partials`
+    to the partials of their union, so a stream can keep one set per batch.
     """
     li = F.col("li")
 
@@ -153,14 +151,24 @@ def line_items_snapshot(counted: DataFrame) -> DataFrame:
                         field(li, "$.product_id", "bigint").alias("product_id"),
                         field(li, "$.variant_id", "bigint").alias("variant_id"),
                     ).alias("first"))
-            .filter(F.col("line_item_id").isNotNull()))
-    first_seen = F.struct("arrival", "pos")
-    per_line = (rows.groupBy(*ORDER_KEY, "line_item_id")
-                .agg(F.max_by("latest", "arrival").alias("latest"),
-                     F.min_by("first", first_seen).alias("first"),
-                     F.min(first_seen).alias("first_seen")))
+            .filter(F.col("line_item_id").isNotNull())
+            .withColumn("first_seen", F.struct("arrival", "pos"))
+            .withColumnRenamed("arrival", "latest_arrival"))
+    return merge_line_partials(rows.drop("pos"))
+
+
+def merge_line_partials(parts: DataFrame) -> DataFrame:
+    return (parts.groupBy(*ORDER_KEY, "line_item_id")
+            .agg(F.max_by("latest", "latest_arrival").alias("latest"),
+                 F.max("latest_arrival").alias("latest_arrival"),
+                 F.min_by("first", "first_seen").alias("first"),
+                 F.min("first_seen").alias("first_seen")))
+
+
+def finish_lines(parts: DataFrame) -> DataFrame:
+    """The line table from merged partials: ``line_no`` ranks lines by when first seen."""
     by_first_seen = Window.partitionBy(*ORDER_KEY).orderBy("first_seen", "line_item_id")
-    return per_line.select(
+    return parts.select(
         *ORDER_KEY, "line_item_id",
         F.row_number().over(by_first_seen).cast("int").alias("line_no"),
         "latest.title", "latest.variant_title", "latest.sku", "latest.quantity",
@@ -168,17 +176,25 @@ def line_items_snapshot(counted: DataFrame) -> DataFrame:
         "first.product_id", "first.variant_id")
 
 
-def fulfillments_snapshot(counted: DataFrame) -> DataFrame:
-    """One row per shipment ever fetched, with its latest status and tracking.
+def line_items_snapshot(counted: DataFrame) -> DataFrame:
+    """One row per order line ever fetched.
 
-    ``created_at`` keeps its first value. The tracking URL is the first element
-    of ``tracking_urls`` when that list is non-empty, otherwise ``tracking_url``.
+    Descriptive fields come from the last-arriving fetch containing the line;
+    ``product_id`` and ``variant_id`` from the first. ``line_no`` ranks lines
+    within the order by the arrival of their first fetch, then by position in
+    that fetch's line list.
     """
+    return finish_lines(line_partials(counted))
+
+
+def shipment_partials(counted: DataFrame) -> DataFrame:
+    """Per shipment: latest status and tracking with arrival, first creation time."""
     f = F.col("f")
     urls = field(f, "$.tracking_urls", "array<string>")
     url = F.when(F.size(urls) > 0, F.get(urls, 0)).otherwise(field_or(f, "$.tracking_url", "string", ""))
     rows = (_exploded(counted, "$.fulfillments", "f")
-            .select(*ORDER_KEY, "arrival",
+            .select(*ORDER_KEY, F.col("arrival").alias("latest_arrival"),
+                    F.col("arrival").alias("first_seen"),
                     field(f, "$.id", "bigint").alias("fulfillment_id"),
                     F.struct(
                         field_or(f, "$.status", "string", "").alias("status"),
@@ -188,11 +204,29 @@ def fulfillments_snapshot(counted: DataFrame) -> DataFrame:
                     ).alias("latest"),
                     local_time(f, "$.created_at").alias("created_at"))
             .filter(F.col("fulfillment_id").isNotNull()))
-    return (rows.groupBy(*ORDER_KEY, "fulfillment_id")
-            .agg(F.max_by("latest", "arrival").alias("latest"),
-                 F.min_by("created_at", "arrival").alias("created_at"))
-            .select(*ORDER_KEY, "fulfillment_id", "latest.status", "latest.tracking_number",
-                    "latest.tracking_company", "latest.tracking_url", "created_at"))
+    return merge_shipment_partials(rows)
+
+
+def merge_shipment_partials(parts: DataFrame) -> DataFrame:
+    return (parts.groupBy(*ORDER_KEY, "fulfillment_id")
+            .agg(F.max_by("latest", "latest_arrival").alias("latest"),
+                 F.max("latest_arrival").alias("latest_arrival"),
+                 F.min_by("created_at", "first_seen").alias("created_at"),
+                 F.min("first_seen").alias("first_seen")))
+
+
+def finish_shipments(parts: DataFrame) -> DataFrame:
+    return parts.select(*ORDER_KEY, "fulfillment_id", "latest.status", "latest.tracking_number",
+                        "latest.tracking_company", "latest.tracking_url", "created_at")
+
+
+def fulfillments_snapshot(counted: DataFrame) -> DataFrame:
+    """One row per shipment ever fetched, with its latest status and tracking.
+
+    ``created_at`` keeps its first value. The tracking URL is the first element
+    of ``tracking_urls`` when that list is non-empty, otherwise ``tracking_url``.
+    """
+    return finish_shipments(shipment_partials(counted))
 
 
 def is_live(orders: DataFrame | None = None) -> Column:

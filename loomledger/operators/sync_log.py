@@ -19,20 +19,33 @@ def _permission_error() -> F.Column:
         F.lower(F.col("error_text")).contains("permission"), F.lit(False))
 
 
-def store_runs(fetches: DataFrame) -> DataFrame:
-    """Per store-run: counted order keys are not needed, only failure facts."""
+def store_run_facts(fetches: DataFrame) -> DataFrame:
+    """Per store-run: first and last fetch time, whether it failed and whether access was refused.
+
+    Facts of disjoint sets of fetches merge with :func:`merge_store_run_facts`.
+    """
     failed = F.col("status") != "ok"
-    return (fetches
-            .withColumn("error_text", F.when(failed, F.col("payload")))
-            .groupBy(*STORE_RUN)
-            .agg(F.max("fetched_at").alias("last_fetched_at"),
-                 F.max(failed).alias("failed"),
-                 F.max(failed & _permission_error()).alias("permission_failed")))
+    facts = (fetches
+             .withColumn("error_text", F.when(failed, F.col("payload")))
+             .select(*STORE_RUN, F.col("fetched_at").alias("first_fetched_at"),
+                     F.col("fetched_at").alias("last_fetched_at"), failed.alias("failed"),
+                     (failed & _permission_error()).alias("permission_failed")))
+    return merge_store_run_facts(facts)
 
 
-def store_sync_state(fetches: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each store's last successful sync time; stores that never succeeded have no row."""
-    ok_runs = (store_runs(fetches).filter(~F.col("failed"))
+def merge_store_run_facts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*STORE_RUN).agg(
+        F.min("first_fetched_at").alias("first_fetched_at"), F.max("last_fetched_at").alias("last_fetched_at"),
+        F.max("failed").alias("failed"), F.max("permission_failed").alias("permission_failed"))
+
+
+def counted_keys(fetches: DataFrame) -> DataFrame:
+    """Distinct ``(run_id, store_prefix, order_id)`` of the counted fetches."""
+    return fetches.filter(F.col("status") == "ok").select(*STORE_RUN, "order_id").distinct()
+
+
+def store_sync_state_from(facts: DataFrame, registry: DataFrame) -> DataFrame:
+    ok_runs = (facts.filter(~F.col("failed"))
                .groupBy("store_prefix").agg(F.max("last_fetched_at").alias("last_synced_at")))
     reg = registry.select(F.col("prefix"), F.col("display_name").alias("store_name"), "domain")
     return (ok_runs.withColumnRenamed("store_prefix", "prefix")
@@ -40,15 +53,18 @@ def store_sync_state(fetches: DataFrame, registry: DataFrame) -> DataFrame:
             .select("prefix", "store_name", "domain", "last_synced_at"))
 
 
-def sync_run_summary(fetches: DataFrame) -> DataFrame:
-    """Orders fetched, new and updated per store-run, plus an ``ALL`` row per run."""
-    counted = fetches.filter(F.col("status") == "ok").select(*STORE_RUN, "order_id").distinct()
-    first_run = counted.groupBy("store_prefix", "order_id").agg(F.min("run_id").alias("first_run"))
-    per_key = counted.join(first_run, ["store_prefix", "order_id"])
+def store_sync_state(fetches: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each store's last successful sync time; stores that never succeeded have no row."""
+    return store_sync_state_from(store_run_facts(fetches), registry)
+
+
+def sync_run_summary_from(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    first_run = keys.groupBy("store_prefix", "order_id").agg(F.min("run_id").alias("first_run"))
+    per_key = keys.distinct().join(first_run, ["store_prefix", "order_id"])
     counts = (per_key.groupBy(*STORE_RUN)
               .agg(F.count(F.lit(1)).alias("orders_fetched"),
                    F.count_if(F.col("first_run") == F.col("run_id")).alias("orders_new")))
-    runs = store_runs(fetches).join(counts, STORE_RUN, "left")
+    runs = facts.join(counts, STORE_RUN, "left")
     per_store = runs.select(
         *STORE_RUN,
         F.coalesce("orders_fetched", F.lit(0)).cast("bigint").alias("orders_fetched"),
@@ -68,6 +84,11 @@ def sync_run_summary(fetches: DataFrame) -> DataFrame:
     return per_store.unionByName(whole_run)
 
 
+def sync_run_summary(fetches: DataFrame) -> DataFrame:
+    """Orders fetched, new and updated per store-run, plus an ``ALL`` row per run."""
+    return sync_run_summary_from(store_run_facts(fetches), counted_keys(fetches))
+
+
 def store_health(registry: DataFrame, fetches: DataFrame, orders: DataFrame) -> DataFrame:
     """Connection state, last sync time and order count of each configured store."""
     latest_run = fetches.agg(F.max("run_id")).scalar()
