@@ -117,7 +117,10 @@ class DemandImport:
         self.blanks = blanks
         self.rules = rules
         self.prior = prior
-        parsed = parse_demand_csv(uploads)
+        # Partitioned by (product, size) once: matching reads the distinct pairs
+        # and the rows join the matches on the pair, so both reuse this exchange
+        # and the files are parsed once.
+        parsed = parse_demand_csv(uploads).repartition("product", "size")
         self.resolution = resolve_pairs(parsed, mappings, blanks, rules, max_tier)
         self.fingerprints = upload_fingerprints(uploads)
         if prior is not None:

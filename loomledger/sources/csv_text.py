@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomledger.functions.parallel import spread
+
 # One field: quoted (doubled quotes inside, text after the closing quote kept)
 # or unquoted up to the next comma or line end.
 _FIELD = r'(?:"(?:[^"]++|"")*+(?:"|$)[^,\r\n]*+|[^,\r\n]*+)'
@@ -62,7 +64,7 @@ def explode_records(files: DataFrame, content_col: str, keep: list[str]) -> Data
     records from 1. Fields are split inside the generator, so later filters on
     the cells read its output instead of splitting the record again.
     """
-    staged = files.select(*keep, records(F.col(content_col)).alias("recs"))
+    staged = spread(files.select(*keep, content_col)).select(*keep, records(F.col(content_col)).alias("recs"))
     data = F.slice("recs", 2, F.greatest(F.size("recs") - 1, F.lit(0)))
     rows = staged.select(*keep, fields(F.get(F.col("recs"), 0)).alias("header"),
                          F.posexplode_outer(F.transform(data, fields)).alias("pos", "cells"))

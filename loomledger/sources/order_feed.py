@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomledger.functions.json_fields import field, is_integer
+from loomledger.functions.parallel import spread, with_computed
 
 FETCH_COLUMNS = ["store_prefix", "run_id", "page_no", "position", "fetched_at", "http_status"]
 
@@ -30,7 +31,7 @@ def arrival() -> Column:
 def parse_fetches(payloads: DataFrame) -> DataFrame:
     """Every fetch with its parsed document, order id and status; no row is dropped."""
     doc = F.when(F.col("http_status") == 200, F.try_parse_json("payload"))
-    parsed = payloads.select(*FETCH_COLUMNS, "payload", doc.alias("doc"))
+    parsed = with_computed(spread(payloads.select(*FETCH_COLUMNS, "payload")), "doc", doc)
     ok = is_integer(F.col("doc"), "$.id")
     status = (F.when(F.col("http_status") != 200, F.lit("fetch_failed"))
               .when(ok, F.lit("ok"))
@@ -50,10 +51,14 @@ def read_order_feed(payloads: DataFrame) -> DataFrame:
 
 def counted_payloads(payloads: DataFrame) -> DataFrame:
     """The fetches that count: HTTP 200 with a parsable order document."""
-    return (parse_fetches(payloads)
-            .filter(F.col("status") == "ok")
-            .select("store_prefix", "order_id", "run_id", "page_no", "position",
-                    "fetched_at", "doc"))
+    counted = (parse_fetches(payloads)
+               .filter(F.col("status") == "ok")
+               .select("store_prefix", "order_id", "run_id", "page_no", "position",
+                       "fetched_at", "doc"))
+    # Hash-partitioned by order key once: the order, line and shipment
+    # aggregations all group within an order, so every branch of a job reuses
+    # this one exchange instead of parsing the payloads again.
+    return counted.repartition("store_prefix", "order_id")
 
 
 def quarantined_fetches(payloads: DataFrame) -> DataFrame:
