@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loomledger.operators import export
 from loomledger.operators import order_actions as actions_ops
 from loomledger.operators import order_reports as reports
 from loomledger.operators import orders as order_ops
@@ -208,3 +209,15 @@ def fulfillment_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The fulfilment outbox for accepted fulfil actions."""
     t = Tables(spark, folder)
     return actions_ops.fulfillment_requests(t.order_actions, t.fulfillment_orders)
+
+
+def export_pick_list(spark: SparkSession, folder: str, as_of: dt.date = REPORT_AS_OF,
+                     preset: str | None = None, store: str | None = None, payment: str | None = None,
+                     fulfillment: str | None = None, q: str | None = None) -> DataFrame:
+    """Packing-list rows of the live orders passing the list filters (default: all live orders)."""
+    counted = _counted(spark, folder)
+    orders = reports.filter_orders(order_ops.order_snapshot(counted), as_of, preset, store, payment, fulfillment)
+    if q:
+        orders = reports.search_orders(orders, q)
+    return export.pick_list(orders, order_ops.line_items_snapshot(counted)).drop(
+        "_o_created", "_o_store", "_o_order", "_o_line")
