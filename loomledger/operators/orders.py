@@ -89,39 +89,82 @@ def unit_count(doc: Column) -> Column:
         lambda acc, li: acc + F.coalesce(field_or(li, "$.quantity", "bigint", 0), F.lit(0)))
 
 
-def normalize_orders(counted: DataFrame) -> DataFrame:
-    """One wide order row per counted fetch, duplicates kept, with its unit count."""
-    doc = F.col("doc")
-    return counted.select(
-        *ORDER_KEY, *order_columns(doc),
-        F.col("fetched_at").alias("synced_at"),
-        unit_count(doc).alias("unit_count"),
-    )
-
+def _line_entry(li: Column, pos: Column) -> Column:
+    def text(path: str) -> Column:
+        return field_or(li, path, "string", "")
+    return F.struct(
+        field(li, "$.id", "bigint").alias("line_item_id"),
+        pos.alias("pos"),
+        F.struct(
+            text("$.title").alias("title"),
+            text("$.variant_title").alias("variant_title"),
+            text("$.sku").alias("sku"),
+            field_or(li, "$.quantity", "int", 0).alias("quantity"),
+            field_or(li, "$.price", MONEY, "0.00").alias("price"),
+            field_or(li, "$.total_discount", MONEY, "0.00").alias("total_discount"),
+            field(li, "$.fulfillment_status", "string").alias("fulfillment_status"),
+        ).alias("latest"),
+        F.struct(
+            field(li, "$.product_id", "bigint").alias("product_id"),
+            field(li, "$.variant_id", "bigint").alias("variant_id"),
+        ).alias("first"))
+
+
+def _ship_entry(f: Column) -> Column:
+    urls = field(f, "$.tracking_urls", "array<string>")
+    url = F.when(F.size(urls) > 0, F.get(urls, 0)).otherwise(field_or(f, "$.tracking_url", "string", ""))
+    return F.struct(
+        field(f, "$.id", "bigint").alias("fulfillment_id"),
+        F.struct(
+            field_or(f, "$.status", "string", "").alias("status"),
+            field_or(f, "$.tracking_number", "string", "").alias("tracking_number"),
+            field_or(f, "$.tracking_company", "string", "").alias("tracking_company"),
+            url.alias("tracking_url"),
+        ).alias("latest"),
+        local_time(f, "$.created_at").alias("created_at"))
+
+
+ORDER_FIELDS = (
+    "order_number", "name", "email", "phone", "financial_status", "fulfillment_status", "total_price",
+    "subtotal_price", "total_tax", "total_discounts", "currency", "tags", "note", "cancel_reason", "cancelled_at",
+    "closed_at", "customer_id", "customer_first_name", "customer_last_name", "customer_email", "customer_phone",
+    "customer_orders_count", "customer_total_spent",
+    *[f"shipping_{f}" for f in ADDRESS_FIELDS], "shipping_phone", *[f"billing_{f}" for f in ADDRESS_FIELDS],
+    "created_at", "source_updated_at", "processed_at",
+)
+
+
+def typed_fetch_columns(doc: Column) -> list[Column]:
+    """The order columns, ``unit_count``, ``lines`` and ``ships`` of one order document.
+
+    Flat columns, so a job that reads only a few order fields never extracts
+    or shuffles the rest.
+    """
+    lines = F.coalesce(field(doc, "$.line_items", "array<variant>"), F.array())
+    ships = F.coalesce(field(doc, "$.fulfillments", "array<variant>"), F.array())
+    return [
+        *order_columns(doc), unit_count(doc).alias("unit_count"),
+        F.transform(lines, lambda li, i: _line_entry(li, i)).alias("lines"),
+        F.transform(ships, _ship_entry).alias("ships"),
+    ]
 
-def latest_documents(counted: DataFrame) -> DataFrame:
-    """The last-arriving counted document of each order key.
 
-    A hash aggregate with a partial (map-side) step, so repeated fetches of an
-    order collapse before the shuffle.
-    """
-    return (counted
-            .groupBy(*ORDER_KEY)
-            .agg(F.max_by(F.struct(F.col("fetched_at").alias("synced_at"), "doc"), arrival()).alias("w"))
-            .select(*ORDER_KEY, "w.synced_at", "w.doc"))
+def normalize_orders(counted: DataFrame) -> DataFrame:
+    """One wide order row per counted fetch, duplicates kept, with its unit count."""
+    return counted.select(*ORDER_KEY, *ORDER_FIELDS, F.col("fetched_at").alias("synced_at"), "unit_count")
 
 
 def order_snapshot(counted: DataFrame) -> DataFrame:
-    """The current order table: one row per order key from its last-arriving fetch."""
-    latest = latest_documents(counted)
-    return latest.select(*ORDER_KEY, *order_columns(F.col("doc")), "synced_at")
-
+    """The current order table: one row per order key from its last-arriving fetch.
 
-def _exploded(counted: DataFrame, path: str, alias: str) -> DataFrame:
-    return counted.select(
-        *ORDER_KEY, arrival().alias("arrival"),
-        F.posexplode(F.coalesce(field(F.col("doc"), path, "array<variant>"), F.array()))
-        .alias("pos", alias))
+    One ``max_by`` per column over the arrival key (all pick the same fetch;
+    fetches with equal arrival are equal), a hash aggregate with a map-side
+    partial step; columns a job never reads are pruned away.
+    """
+    order = arrival()
+    return (counted.groupBy(*ORDER_KEY)
+            .agg(*[F.max_by(c, order).alias(c) for c in ORDER_FIELDS],
+                 F.max_by("fetched_at", order).alias("synced_at")))
 
 
 def line_partials(counted: DataFrame) -> DataFrame:
@@ -130,31 +173,12 @@ def line_partials(counted: DataFrame) -> DataFrame:
     Partials of disjoint sets of fetches merge with :func:`merge_line_partials`
     to the partials of their union, so a stream can keep one set per batch.
     """
-    li = F.col("li")
-
-    def text(path: str) -> Column:
-        return field_or(li, path, "string", "")
-
-    rows = (_exploded(counted, "$.line_items", "li")
-            .select(*ORDER_KEY, "arrival", "pos",
-                    field(li, "$.id", "bigint").alias("line_item_id"),
-                    F.struct(
-                        text("$.title").alias("title"),
-                        text("$.variant_title").alias("variant_title"),
-                        text("$.sku").alias("sku"),
-                        field_or(li, "$.quantity", "int", 0).alias("quantity"),
-                        field_or(li, "$.price", MONEY, "0.00").alias("price"),
-                        field_or(li, "$.total_discount", MONEY, "0.00").alias("total_discount"),
-                        field(li, "$.fulfillment_status", "string").alias("fulfillment_status"),
-                    ).alias("latest"),
-                    F.struct(
-                        field(li, "$.product_id", "bigint").alias("product_id"),
-                        field(li, "$.variant_id", "bigint").alias("variant_id"),
-                    ).alias("first"))
-            .filter(F.col("line_item_id").isNotNull())
-            .withColumn("first_seen", F.struct("arrival", "pos"))
-            .withColumnRenamed("arrival", "latest_arrival"))
-    return merge_line_partials(rows.drop("pos"))
+    rows = (counted.select(*ORDER_KEY, arrival().alias("latest_arrival"), F.explode("lines").alias("l"))
+            .filter(F.col("l.line_item_id").isNotNull())
+            .select(*ORDER_KEY, F.col("l.line_item_id").alias("line_item_id"), "latest_arrival",
+                    F.col("l.latest").alias("latest"), F.col("l.first").alias("first"),
+                    F.struct(F.col("latest_arrival").alias("arrival"), F.col("l.pos").alias("pos")).alias("first_seen")))
+    return merge_line_partials(rows)
 
 
 def merge_line_partials(parts: DataFrame) -> DataFrame:
@@ -189,21 +213,11 @@ def line_items_snapshot(counted: DataFrame) -> DataFrame:
 
 def shipment_partials(counted: DataFrame) -> DataFrame:
     """Per shipment: latest status and tracking with arrival, first creation time."""
-    f = F.col("f")
-    urls = field(f, "$.tracking_urls", "array<string>")
-    url = F.when(F.size(urls) > 0, F.get(urls, 0)).otherwise(field_or(f, "$.tracking_url", "string", ""))
-    rows = (_exploded(counted, "$.fulfillments", "f")
-            .select(*ORDER_KEY, F.col("arrival").alias("latest_arrival"),
-                    F.col("arrival").alias("first_seen"),
-                    field(f, "$.id", "bigint").alias("fulfillment_id"),
-                    F.struct(
-                        field_or(f, "$.status", "string", "").alias("status"),
-                        field_or(f, "$.tracking_number", "string", "").alias("tracking_number"),
-                        field_or(f, "$.tracking_company", "string", "").alias("tracking_company"),
-                        url.alias("tracking_url"),
-                    ).alias("latest"),
-                    local_time(f, "$.created_at").alias("created_at"))
-            .filter(F.col("fulfillment_id").isNotNull()))
+    rows = (counted.select(*ORDER_KEY, arrival().alias("latest_arrival"), F.explode("ships").alias("f"))
+            .filter(F.col("f.fulfillment_id").isNotNull())
+            .select(*ORDER_KEY, F.col("f.fulfillment_id").alias("fulfillment_id"), "latest_arrival",
+                    F.col("latest_arrival").alias("first_seen"), F.col("f.latest").alias("latest"),
+                    F.col("f.created_at").alias("created_at")))
     return merge_shipment_partials(rows)
 
 

@@ -50,15 +50,25 @@ def read_order_feed(payloads: DataFrame) -> DataFrame:
 
 
 def counted_payloads(payloads: DataFrame) -> DataFrame:
-    """The fetches that count: HTTP 200 with a parsable order document."""
-    counted = (parse_fetches(payloads)
-               .filter(F.col("status") == "ok")
-               .select("store_prefix", "order_id", "run_id", "page_no", "position",
-                       "fetched_at", "doc"))
-    # Hash-partitioned by order key once: the order, line and shipment
-    # aggregations all group within an order, so every branch of a job reuses
-    # this one exchange instead of parsing the payloads again.
-    return counted.repartition("store_prefix", "order_id")
+    """The fetches that count (HTTP 200, a JSON object with an integer id), typed.
+
+    Each row is one counted fetch: its order key, arrival fields, ``o`` (the
+    wide order row), ``lines`` and ``ships`` (typed line and shipment entries).
+    Only these typed fields -- not the whole document, which carries many
+    fields no job reads -- cross the shuffle, which partitions by order key
+    once so the order, line and shipment aggregations of a job all reuse it.
+    Columns a job does not read are pruned before the exchange.
+    """
+    return typed_counted(parse_fetches(payloads))
+
+
+def typed_counted(fetches: DataFrame) -> DataFrame:
+    """:func:`counted_payloads` from already parsed fetches."""
+    from loomledger.operators.orders import typed_fetch_columns
+    ok = fetches.filter(F.col("status") == "ok")
+    typed = ok.select("store_prefix", "order_id", "run_id", "page_no", "position", "fetched_at",
+                      *typed_fetch_columns(F.col("doc")))
+    return typed.repartition("store_prefix", "order_id")
 
 
 def quarantined_fetches(payloads: DataFrame) -> DataFrame:

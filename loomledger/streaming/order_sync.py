@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loomledger.operators import orders as order_ops
 from loomledger.operators import sync_log
-from loomledger.sources.order_feed import arrival, parse_fetches
+from loomledger.sources.order_feed import arrival, counted_payloads, parse_fetches, typed_counted
 from loomledger.streaming.epochs import read_state, write_epoch
 
 PAYLOAD_SCHEMA = ("store_prefix string, run_id bigint, page_no int, position int, fetched_at timestamp_ntz, "
@@ -40,8 +40,7 @@ def _latest_fetches(fetches: DataFrame) -> DataFrame:
 def process_batch(batch: DataFrame, epoch_id: int, state_dir: str) -> None:
     """Reduce one batch of fetches to its state partitions."""
     fetches = parse_fetches(batch).persist()
-    counted = fetches.filter(F.col("status") == "ok").select(
-        "store_prefix", "order_id", "run_id", "page_no", "position", "fetched_at", "doc")
+    counted = typed_counted(fetches)
     write_epoch(_latest_fetches(fetches), state_dir, "order_fetches", epoch_id)
     write_epoch(order_ops.line_partials(counted), state_dir, "line_parts", epoch_id)
     write_epoch(order_ops.shipment_partials(counted), state_dir, "shipment_parts", epoch_id)
@@ -75,10 +74,7 @@ class OrderState:
         return read_state(self.spark, self.state_dir, table, schema or PAYLOAD_SCHEMA)
 
     def orders(self) -> DataFrame:
-        fetches = parse_fetches(self._read("order_fetches"))
-        counted = fetches.filter(F.col("status") == "ok").select(
-            "store_prefix", "order_id", "run_id", "page_no", "position", "fetched_at", "doc")
-        return order_ops.order_snapshot(counted)
+        return order_ops.order_snapshot(counted_payloads(self._read("order_fetches")))
 
     def lines(self) -> DataFrame:
         return order_ops.finish_lines(order_ops.merge_line_partials(self.spark.read.parquet(
