@@ -25,32 +25,40 @@ def _row_key(cols: list[str]):
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
 
-def _violation(df: DataFrame, table: str, rule: str, column: str, key) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                     F.lit(column).alias("column_name"), key.alias("row_key"))
+def _violation(rule: str, column: str):
+    return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
+
+
+def _row_checks(df: DataFrame, name: str, known: DataFrame | None) -> DataFrame:
+    """Not-null, length and foreign-key violations of every row, in one scan of the table."""
+    checks = [(F.col(c).isNull(), _violation("not_null", c)) for c in NOT_NULL[name]]
+    checks += [(F.char_length(c) > limit, _violation("length", c)) for c, limit in LENGTH_LIMITS[name].items()]
+    rows = df
+    if known is not None:
+        rows = df.join(known.withColumn("_known", F.lit(True)), "blank_id", "left")
+        checks.append((F.col("blank_id").isNotNull() & F.col("_known").isNull(), _violation("foreign_key", "blank_id")))
+    found = F.filter(F.array(*[F.when(cond, v) for cond, v in checks]), lambda v: v.isNotNull())
+    return (rows.select(_row_key(ROW_KEY[name]).alias("row_key"), F.explode(found).alias("v"))
+            .select(F.lit(name).alias("table_name"), "v.rule", "v.column_name", "row_key"))
+
+
+def _unique_checks(df: DataFrame, name: str) -> DataFrame:
+    """One row per key value held by more than one row (rows with a NULL key part never clash)."""
+    ucols = UNIQUE[name]
+    complete = F.lit(True)
+    for c in ucols:
+        complete = complete & F.col(c).isNotNull()
+    repeated = df.filter(complete).groupBy(*ucols).count().filter(F.col("count") > 1)
+    return repeated.select(F.lit(name).alias("table_name"), F.lit("unique").alias("rule"),
+                           F.lit(",".join(ucols)).alias("column_name"), _row_key(ucols).alias("row_key"))
 
 
 def validate_tables(blanks: DataFrame, mappings: DataFrame, demand: DataFrame) -> DataFrame:
-    tables = {"blanks": blanks, "sku_mappings": mappings, "demand": demand}
-    parts = []
-    for name, df in tables.items():
-        key = _row_key(ROW_KEY[name])
-        for c in NOT_NULL[name]:
-            parts.append(_violation(df.filter(F.col(c).isNull()), name, "not_null", c, key))
-        ucols = UNIQUE[name]
-        complete = F.lit(True)
-        for c in ucols:
-            complete = complete & F.col(c).isNotNull()
-        repeated = df.filter(complete).groupBy(*ucols).count().filter(F.col("count") > 1)
-        parts.append(_violation(repeated, name, "unique", ",".join(ucols), _row_key(ucols)))
-        for c, limit in LENGTH_LIMITS[name].items():
-            parts.append(_violation(df.filter(F.char_length(c) > limit), name, "length", c, key))
+    """Every violation of the declared constraints across the three tables."""
     known = blanks.select("blank_id").distinct()
-    for name in ("sku_mappings", "demand"):
-        df = tables[name]
-        orphan = df.filter(F.col("blank_id").isNotNull()).join(known, "blank_id", "left_anti")
-        parts.append(_violation(orphan, name, "foreign_key", "blank_id", _row_key(ROW_KEY[name])))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    tables = {"blanks": (blanks, None), "sku_mappings": (mappings, known), "demand": (demand, known)}
+    out = None
+    for name, (df, ref) in tables.items():
+        part = _row_checks(df, name, ref).unionByName(_unique_checks(df, name))
+        out = part if out is None else out.unionByName(part)
     return out
