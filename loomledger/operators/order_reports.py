@@ -51,11 +51,14 @@ def preset_range(preset: str | None, as_of: dt.date,
 def in_day_range(date_from: dt.date | None, date_to: dt.date | None) -> Column:
     """An inclusive day range as a half-open range on the raw creation time."""
     cond = F.lit(True)
+    # Zone-less bounds from text, so neither the driver's nor the session's
+    # time zone can shift them.
     if date_from is not None:
-        cond = cond & (F.col("created_at") >= F.lit(dt.datetime.combine(date_from, dt.time())).cast("timestamp_ntz"))
+        start = F.lit(f"{date_from.isoformat()} 00:00:00").cast("timestamp_ntz")
+        cond = cond & (F.col("created_at") >= start)
     if date_to is not None:
-        end = dt.datetime.combine(date_to + dt.timedelta(days=1), dt.time())
-        cond = cond & (F.col("created_at") < F.lit(end).cast("timestamp_ntz"))
+        end = F.lit(f"{(date_to + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+        cond = cond & (F.col("created_at") < end)
     return cond
 
 
