@@ -46,6 +46,7 @@ def process_batch(batch: DataFrame, epoch_id: int, state_dir: str, blanks: DataF
     stock = _current_stock(spark, state_dir, blanks, epoch_id)
     opening = stock.select("blank_id", F.col("current_stock").alias("opening_stock"))
     led = ledger.StockLedger(events, blanks, orders=orders, opening=opening)
+    led.moves = led.moves.persist()
     moves = led.moves
     write_epoch(new_orders, state_dir, "restock_orders", epoch_id)
     write_epoch(led.adjustments(), state_dir, "adjustments", epoch_id)
@@ -53,6 +54,7 @@ def process_batch(batch: DataFrame, epoch_id: int, state_dir: str, blanks: DataF
     touched = moves.groupBy("blank_id").agg(F.max_by("stock_after", "seq").alias("stock"),
                                             F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("moves"))
     write_epoch(touched, state_dir, "stock", epoch_id)
+    moves.unpersist()
     events.unpersist()
 
 
