@@ -21,7 +21,7 @@ def load(folder: str, name: str) -> list[dict]:
 
 
 def read_csv_text(text: str) -> list[dict]:
-    if text.startswith("﻿"):
+    if text.startswith("\ufeff"):
         text = text[1:]
     return list(csv.DictReader(io.StringIO(text, newline="")))
 
