@@ -9,20 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-
-def has_checkpoint_dir(df: DataFrame) -> bool:
-    spark = df.sparkSession
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+from loomledger.session import checkpoint_root
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` and return it with a short lineage.
-
-    With a checkpoint folder the state is written there (reliable). Without
-    one the state is cached; a lost executor then recomputes from the inputs.
-    """
-    if has_checkpoint_dir(df):
-        return df.checkpoint(eager=True)
-    cached = df.cache()
-    cached.count()
-    return cached
+    """Write ``df`` to the shared checkpoint folder and return it with a short lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -5,6 +5,8 @@ Library jobs take any ``SparkSession``; they never create one themselves.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 #: Settings every job expects: ANSI-safe casts are used throughout, times are
@@ -36,12 +38,16 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
-    Jobs that cut lineage or keep streaming state write under this folder. It
-    must be on storage every executor can reach, so there is no local default.
+    It must be on storage every executor can reach. Only a session whose
+    driver and executors are one local process gets a folder of its own when
+    none is named; on a cluster a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        if not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        root = tempfile.mkdtemp(prefix="loomledger-checkpoints-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
