@@ -62,3 +62,15 @@ def in_global_order(df: DataFrame, order: list[str], weight: str, label: str = "
             .withColumn("position", F.col("_row") + F.col("_rows_before"))
             .withColumn("before", F.col("_before") + F.col("_sum_before"))
             .drop("_part", "_row", "_before", "_rows_before", "_sum_before"))
+
+
+def join_small(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner",
+               broadcast_rows: int = 200_000) -> DataFrame:
+    """Join with a table that is usually small.
+
+    ``right`` (narrow rows, already staged) is counted: up to
+    ``broadcast_rows`` rows it is sent to every executor, beyond that Spark
+    shuffles both sides. The result is the same.
+    """
+    small = right.limit(broadcast_rows + 1).count() <= broadcast_rows
+    return left.join(F.broadcast(right) if small else right, on, how)
