@@ -12,8 +12,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words a worker remembers before it starts over, and the longest word it remembers.
-REMEMBERED_WORDS, LONGEST_WORD = 400_000, 64
+#: Words a worker remembers (the first it meets, so common ones are among them), and the longest such word.
+REMEMBERED_WORDS, LONGEST_WORD = 1_000_000, 64
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -35,19 +35,17 @@ class WordEncoder:
         self.words: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """Encode unseen ``words``; returns those too long to remember."""
+        """Encode unseen ``words``; returns those not remembered."""
         listed = list(words)
         coded = self.tokenizer.encode_batch_fast(listed, add_special_tokens=False)
-        rare = {}
+        rare, room = {}, len(self.words) < REMEMBERED_WORDS
         for word, ids in zip(listed, coded):
-            (self.words if len(word) <= LONGEST_WORD else rare)[word] = np.array(ids.ids, "<u2").tobytes()
+            (self.words if room and len(word) <= LONGEST_WORD else rare)[word] = np.array(ids.ids, "<u2").tobytes()
         return rare
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        unseen = set(words) - self.words.keys()
+        unseen = set(words).difference(self.words)
         rare = self._learn(unseen) if unseen else None
         if rare:
             return b"".join([rare[w] if w in rare else self.words[w] for w in words])
