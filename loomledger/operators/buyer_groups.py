@@ -1,16 +1,9 @@
 """Linking customer records across stores into buyer groups.
 
-Customers are nodes; a normalised email or phone number is a shared
-*identity* that links every customer who used it. Groups are the connected
-components of this customer-identity graph, found by min-label propagation:
-each identity takes the least label of its customers, each customer the least
-label of its identities, until nothing changes. Labels start as customer ids,
-so a group's final label is its least customer id.
-
-Every round is two grouped aggregations and two joins; state is cut to the
-checkpoint folder each round. A hot identity (one email shared by many
-customers) is one group in a map-side-combined aggregate, and AQE splits its
-skewed join partition.
+A normalised email or phone number is an *identity* that links every customer
+who used it. Each identity links its customers to the least of them, one row
+for each, and groups are the connected components of these links, however long
+the chain between two customers is.
 """
 
 from __future__ import annotations
@@ -18,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomledger.functions.components import components
 from loomledger.functions.lineage import cut
 from loomledger.functions.text import strip
 
-MAX_ROUNDS = 200
-
 
 def identities(orders: DataFrame) -> DataFrame:
     """Distinct ``(customer_id, identity)`` pairs from the orders."""
@@ -40,18 +32,9 @@ def identities(orders: DataFrame) -> DataFrame:
 def buyer_groups(orders: DataFrame) -> DataFrame:
     """``(customer_id, group_id, group_size)``; ``group_id`` is the least id in the group."""
     nodes = orders.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    edges = cut(identities(orders))
-    labels = cut(nodes.withColumn("label", F.col("customer_id")))
-    for _ in range(MAX_ROUNDS):
-        ident = (edges.join(labels, "customer_id").groupBy("identity").agg(F.min("label").alias("ident_label")))
-        via = edges.join(ident, "identity").groupBy("customer_id").agg(F.min("ident_label").alias("via"))
-        nxt = (labels.join(via, "customer_id", "left")
-               .select("customer_id", F.least("label", F.coalesce("via", "label")).alias("label")))
-        nxt = cut(nxt)
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "customer_id").filter(
-            F.col("label") != F.col("old")).count()
-        labels = nxt
-        if changed == 0:
-            break
+    used = cut(identities(orders))
+    least = used.groupBy("identity").agg(F.min("customer_id").alias("least"))
+    roots = components(used.join(least, "identity"), "customer_id", "least").withColumnRenamed("node", "customer_id")
+    labels = nodes.join(roots, "customer_id", "left").select("customer_id", F.coalesce("root", "customer_id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
     return labels.join(sizes, "label").select("customer_id", F.col("label").alias("group_id"), "group_size")

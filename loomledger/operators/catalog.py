@@ -144,7 +144,7 @@ def search_mappings(mappings: DataFrame, blanks: DataFrame, q: str | None = None
     if garment_type:
         rows = rows.filter(F.col("garment_type") == garment_type)
     return rows.select("product", "brand", "size", "blank_id", "blank_name", "blank_size",
-                       "garment_type", "color")
+                       "garment_type", "color").orderBy(*mapping_order())
 
 
 def mapping_stats(mappings: DataFrame, blanks: DataFrame) -> DataFrame:

@@ -6,9 +6,8 @@ or position, decides. ``substring`` rules match anywhere in the lower-cased
 title, even inside a word; ``word`` rules need no letter, digit or underscore
 on either side.
 
-Only distinct titles are classified. Titles meet rules in a broadcast join
-when the rule table is small (its size is checked first); a larger rule table
-goes through an exact equi-join of title substrings against keywords instead.
+Only distinct titles are classified, through an equi-join of title substrings
+against keywords, so the work does not grow with titles times rules.
 """
 
 from __future__ import annotations
@@ -16,20 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomledger.functions.text import word_pattern
 
-#: Largest rule table that is broadcast to every task.
-MAX_BROADCAST_RULES = 5000
-
-
-def _rule_hits_broadcast(titles: DataFrame, rules: DataFrame) -> DataFrame:
-    kw = F.col("keyword")
-    hit = F.when(F.col("match_kind") == "word", F.regexp_like(F.col("title_lc"), word_pattern(kw))) \
-        .otherwise(F.col("title_lc").contains(kw))
-    return titles.join(F.broadcast(rules), hit, "inner")
-
-
-def _rule_hits_by_substring(titles: DataFrame, rules: DataFrame) -> DataFrame:
+def _rule_hits(titles: DataFrame, rules: DataFrame) -> DataFrame:
     """Exact matches through an equi-join on every title substring of a keyword length."""
     lengths = rules.select(F.length("keyword").alias("klen")).distinct()
     starts = (titles.join(F.broadcast(lengths), F.length("title_lc") >= F.col("klen"))
@@ -40,7 +27,7 @@ def _rule_hits_by_substring(titles: DataFrame, rules: DataFrame) -> DataFrame:
     after = F.substring("title_lc", F.col("start") + F.col("klen"), 1)
     bounded = ((F.col("start") == 1) | ~before.rlike(r"(?U)\w")) & \
               ((F.col("start") + F.col("klen") > F.length("title_lc")) | ~after.rlike(r"(?U)\w"))
-    return (joined.filter((F.col("match_kind") == "substring") | bounded)
+    return (joined.filter((F.col("match_kind") != "word") | bounded)
             .drop("klen", "start"))
 
 
@@ -49,11 +36,7 @@ def classify_titles(titles: DataFrame, rules: DataFrame, title_col: str = "produ
     distinct = titles.select(title_col).distinct()
     lowered = distinct.select(title_col, F.lower(F.col(title_col)).alias("title_lc"))
     rule_cols = rules.select("rule_set", "priority", "label", "keyword", "match_kind")
-    n_rules = rule_cols.count()
-    if n_rules <= MAX_BROADCAST_RULES:
-        hits = _rule_hits_broadcast(lowered, rule_cols)
-    else:
-        hits = _rule_hits_by_substring(lowered, rule_cols)
+    hits = _rule_hits(lowered, rule_cols)
     best = (hits.groupBy(title_col)
             .agg(F.min_by("label", F.when(F.col("rule_set") == "garment", F.col("priority"))).alias("garment_type"),
                  F.min_by("label", F.when(F.col("rule_set") == "color", F.col("priority"))).alias("color")))

@@ -223,4 +223,4 @@ def unmapped_queue(queue: DataFrame, rules: DataFrame, pages: DataFrame) -> Data
     joined = pairs.join(labels, "product", "left").join(images, "product", "left")
     return joined.select(
         "product", "size", "row_count", "suggested_garment", "suggested_color",
-        F.when(F.col("suggested_garment").isNull(), F.col("image_url")).alias("image_url"))
+        F.when(F.col("suggested_garment").isNull(), F.col("image_url")).alias("image_url")).orderBy("product", "size")

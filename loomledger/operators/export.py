@@ -10,8 +10,6 @@ then line order.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,20 +63,6 @@ def export_order(df: DataFrame) -> DataFrame:
             .drop("_o_created", "_o_store", "_o_order", "_o_line"))
 
 
-def export_file_name(now: dt.datetime, store: str | None = None, fulfillment: str | None = None,
-                     payment: str | None = None, date_from: dt.date | None = None,
-                     date_to: dt.date | None = None) -> str:
-    """The export's file name, encoding the filters and the time of export."""
-    parts = ["orders"]
-    parts += [p for p in (store, fulfillment, payment) if p]
-    if date_from and date_to and date_from == date_to:
-        parts.append(date_from.isoformat())
-    elif date_from or date_to:
-        parts.append(f"{date_from.isoformat() if date_from else 'start'}_to_{date_to.isoformat() if date_to else 'now'}")
-    parts.append(now.strftime("%H%M"))
-    return "-".join(parts) + ".csv"
-
-
 def write_pick_list(df: DataFrame, path: str) -> None:
     """Write the export as CSV parts in file order under ``path``."""
     export_order(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

@@ -54,7 +54,7 @@ def applied_fulfillments(orders: DataFrame, actions: DataFrame, shipments: DataF
                               & F.col("fulfillment_id").isNotNull())
                .join(orders.select(*ORDER_KEY), ORDER_KEY, "left_semi")
                .groupBy(*ORDER_KEY, "fulfillment_id")
-               .agg(F.max_by(F.struct("tracking_number", "tracking_company", "tracking_url", "acted_at"),
+               .agg(F.min_by(F.struct("tracking_number", "tracking_company", "tracking_url", "acted_at"),
                              "seq").alias("a")))
     new = fulfils.join(shipments.select(*ORDER_KEY, "fulfillment_id"),
                        [*ORDER_KEY, "fulfillment_id"], "left_anti")

@@ -305,7 +305,7 @@ def sales_by_store(scope: DataFrame) -> DataFrame:
         F.col("orders").cast("bigint"), "total_sales",
         (_as_double(F.col("total_sales")) / F.col("orders")).alias("avg_order_value"),
         "first_order", "last_order", F.col("active_days").cast("bigint"),
-        (_as_double(F.col("total_sales")) / F.col("active_days")).alias("daily_run_rate"),
+        F.try_divide(_as_double(F.col("total_sales")), F.col("active_days")).alias("daily_run_rate"),
         F.when(grand > 0, _as_double(F.col("total_sales")) * 100.0 / _as_double(grand))
         .otherwise(F.lit(0.0)).alias("share_pct"))
 

@@ -88,7 +88,7 @@ def run_sheet_import(spark: SparkSession, folder: str, out_dir: str | None = Non
     tables = {
         "sheet_demand": imp.demand(),
         "sheet_movements": imp.movements(),
-        "sheet_batches": imp.summary(),
+        "sheet_batches": imp.summary().filter(F.col("tab") != "ALL"),
         "sheet_learned_mappings": imp.learned_mappings(),
         "sheet_unmapped": imp.fresh.filter(F.col("blank_id").isNull()).select(
             "product", "size", "tab", "pulled_on", F.lit("pending").alias("status")),

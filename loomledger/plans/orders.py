@@ -219,5 +219,4 @@ def export_pick_list(spark: SparkSession, folder: str, as_of: dt.date = REPORT_A
     orders = reports.filter_orders(order_ops.order_snapshot(counted), as_of, preset, store, payment, fulfillment)
     if q:
         orders = reports.search_orders(orders, q)
-    return export.pick_list(orders, order_ops.line_items_snapshot(counted)).drop(
-        "_o_created", "_o_store", "_o_order", "_o_line")
+    return export.export_order(export.pick_list(orders, order_ops.line_items_snapshot(counted)))

@@ -19,16 +19,16 @@ DEMAND_HEADERS = {
     "order_date": "Created At",
 }
 
-ORDER_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
+ORDER_DATE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def demand_uploads(uploads: DataFrame) -> DataFrame:
     return uploads.filter(F.col("form") == "demand")
 
 
-def parse_local_time(text, fmt: str = ORDER_DATE_FORMAT):
-    """Zone-less time from text in ``fmt``; NULL when empty or in another form."""
-    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+def parse_local_time(text):
+    """Zone-less time from ``year-month-day hour:minute:second``; NULL when empty or in another form."""
+    return F.when(text.rlike(ORDER_DATE), text.try_cast("timestamp_ntz"))
 
 
 def parse_demand_csv(uploads: DataFrame) -> DataFrame:

@@ -24,13 +24,3 @@ def test_csv_round_trip(spark, sf001, scratch):
     assert read == want
     assert len(want) >= orders.count()
     assert all(len(r) == 25 for r in read)
-
-
-def test_file_name_encodes_filters():
-    import datetime as dt
-    now = dt.datetime(2025, 6, 30, 9, 5)
-    assert export.export_file_name(now) == "orders-0905.csv"
-    assert export.export_file_name(now, "HRTH", "unfulfilled", date_from=dt.date(2025, 6, 1)) == \
-        "orders-HRTH-unfulfilled-2025-06-01_to_now-0905.csv"
-    day = dt.date(2025, 6, 2)
-    assert export.export_file_name(now, date_from=day, date_to=day) == "orders-2025-06-02-0905.csv"
