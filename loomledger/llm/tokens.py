@@ -37,10 +37,14 @@ class WordEncoder:
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Encode unseen ``words``; returns those not remembered."""
         listed = list(words)
-        coded = self.tokenizer.encode_batch_fast(listed, add_special_tokens=False)
+        coded = self.tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(coded.ids, "<u2")
+        ends = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(1, len(listed) + 1))
         rare, room = {}, len(self.words) < REMEMBERED_WORDS
-        for word, ids in zip(listed, coded):
-            (self.words if room and len(word) <= LONGEST_WORD else rare)[word] = np.array(ids.ids, "<u2").tobytes()
+        packed, first = ids.tobytes(), 0
+        for word, end in zip(listed, (2 * ends).tolist()):
+            (self.words if room and len(word) <= LONGEST_WORD else rare)[word] = packed[first:end]
+            first = end
         return rare
 
     def encode(self, text: str) -> bytes:
