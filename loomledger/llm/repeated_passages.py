@@ -5,6 +5,9 @@ by a window whose words also start earlier (in a document with a smaller
 ``doc_id``, or earlier in the same one) is removed; the first occurrence stays.
 Windows are judged on the input texts.
 
+Every window of a text that equals an earlier document's repeats, so such texts
+are removed whole. The others take three steps.
+
 1. *Confirm.* Each window holds at least one key phrase: the phrase of
    ``PHRASE`` words with the least hash among its phrases. Equal windows choose
    equal phrases, so only key phrases that occur twice can mark a repeat.
@@ -27,7 +30,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomledger.functions.staging import staged
+from loomledger.functions.staging import join_small, staged
 from loomledger.tables import read_table
 
 PHRASE = 8
@@ -125,11 +128,14 @@ def _remove(window: int):
         names = ["doc_id", "n_words", "n_removed", "kept_text"]
         for batch in batches:
             for lo in range(0, batch.num_rows, 500):
-                ids, texts, places = (c.to_pylist() for c in batch.slice(lo, 500).columns)
+                ids, texts, places, copies = (c.to_pylist() for c in batch.slice(lo, 500).columns)
                 counts, removed, kept = [], [], []
-                for text, starts in zip(texts, places):
+                for text, starts, copy in zip(texts, places, copies):
                     words, gone = text.split(), 0
-                    if starts:
+                    if copy and len(words) >= window:
+                        counts.append(len(words))
+                        words, gone = [], len(words)
+                    elif starts:
                         edges = np.zeros(len(words) + 1, np.int64)
                         np.add.at(edges, starts, 1)
                         np.add.at(edges, np.array(starts) + window, -1)
@@ -156,6 +162,11 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """``(doc_id, n_words, n_removed, kept_text)``: each text without its repeated words, joined by one blank."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     known = texts.where("doc_id IS NOT NULL")
+    same = (known.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+            .where("first != last"))
+    copies = staged(join_small(known.select("doc_id", F.sha2("text", 256).alias("digest")), staged(same, "same-texts"), "digest")
+                    .where("doc_id != first").select("doc_id").distinct(), "copies")
+    known = join_small(known, copies, "doc_id", "left_anti")
     phrases = staged(known.mapInArrow(_list_phrases(window), "phrase bigint, doc_id bigint, place int"), "phrases")
     recurring = phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("phrase")
     marked = staged(phrases.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_set("place").alias("places")), "marked")
@@ -165,7 +176,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                                              F.max(F.struct("doc_id", "place")).alias("last")).where("first != last")
     later = windows.join(earliest.select("a", "b", "first"), ["a", "b"]).where(F.struct("doc_id", "place") != F.col("first"))
     removed = staged(later.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "removed")
-    return _join_places(texts, removed, "left").select("doc_id", "text", "places").mapInArrow(
+    again = join_small(texts, copies.withColumn("copy", F.lit(True)), "doc_id", "left")
+    return _join_places(again, removed, "left").select("doc_id", "text", "places", F.coalesce("copy", F.lit(False))).mapInArrow(
         _remove(window), "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
 
 
