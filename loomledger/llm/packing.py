@@ -4,7 +4,8 @@ Each document's hashed token counts are projected to a few dimensions; the
 place of that point on a Hilbert curve is its sort key. Documents are sorted
 by key over the whole table, laid end to end and cut every ``length`` tokens,
 so a sequence holds neighbouring (similar) documents and only the very last
-one is padded.
+one is padded. Only keys and lengths are sorted; the tokens stay where they
+were written until each document knows its place.
 
 A null text is an empty one: it still has its end token. Equal texts share a
 key and are ordered by ``doc_id``. An empty table gives no pieces. Columns
@@ -19,13 +20,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomledger.functions.staging import in_global_order, staged
+from loomledger.functions.staging import in_global_order, join_small, staged
 from loomledger.llm.tokens import encoder, tokenizer_path
 from loomledger.tables import read_table
 
 END_TOKEN = 1
 #: Buckets of the hashed vector, dimensions of the curve and bits for each.
 BUCKETS, DIMENSIONS, BITS = 1024, 4, 12
+#: Documents up to which their places (three numbers each) are sent to every executor.
+BROADCAST_ROWS = 1_000_000
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -121,9 +124,12 @@ def pack(docs: DataFrame, length: int = 2048, tokenizer: str | None = None) -> D
     ``length``, or not at all if it holds a power of two.
     """
     coded = staged(docs.select("doc_id", "text").mapInArrow(
-        _tokenize(tokenizer or tokenizer_path()), "doc_id bigint, curve_key bigint, doc_tokens bigint, ids binary"), "tokens")
-    placed = in_global_order(coded, ["curve_key", "doc_id"], "doc_tokens", "curve")
-    return placed.select("doc_id", "ids", "before", "grand_total").mapInArrow(
+        _tokenize(tokenizer or tokenizer_path()), "doc_id bigint, curve_key bigint, doc_tokens bigint, ids binary")
+        .withColumn("row", F.monotonically_increasing_id()), "tokens")
+    placed = in_global_order(coded.select("row", "curve_key", "doc_id", "doc_tokens"), ["curve_key", "doc_id", "row"],
+                             "doc_tokens", "curve").select("row", "before", "grand_total")
+    return join_small(coded, placed, "row", broadcast_rows=BROADCAST_ROWS).select(
+        "doc_id", "ids", "before", "grand_total").mapInArrow(
         _cut(length), "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
                       "sequence_id bigint, offset bigint, padded_length bigint")
 

@@ -1,8 +1,8 @@
 """Token ids of whole texts, one lookup per word.
 
-The tokenizer drops white space and never joins characters across a blank, so
-a text's ids are the ids of its blank-separated words in order. Each worker
-encodes a word once and then looks it up.
+The tokenizer ignores case, drops white space and never joins characters
+across a blank, so a text's ids are the ids of its blank-separated words in
+order. Each worker encodes a word once and then looks it up.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ import numpy as np
 #: Words a worker remembers (the first it meets, so common ones are among them), and the longest such word.
 REMEMBERED_WORDS, LONGEST_WORD = 1_000_000, 64
 
+#: Punctuation that often follows a word.
+MARKS = b",.;:!?"
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -32,19 +35,30 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("the vocabulary must fit in 16 bits")
-        self.words: dict[str, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
+
+    def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Encode unseen ``words``; returns those not remembered.
 
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """Encode unseen ``words``; returns those not remembered."""
-        listed = list(words)
-        coded = self.tokenizer.encode_batch_fast(listed, add_special_tokens=False)
+        A mark after a letter or digit is a token of its own, so the word before it is encoded once for all marks.
+        """
+        parts = {w: (w[:-1], w[-1:]) if w[-1:] in MARKS and w[-2:-1].isalnum() else (w,) for w in words}
+        listed = list({p for pair in parts.values() for p in pair}.difference(self.words))
+        coded = self.tokenizer.encode_batch_fast([p.decode() for p in listed], add_special_tokens=False)
         rare, room = {}, len(self.words) < REMEMBERED_WORDS
         for word, ids in zip(listed, coded):
             (self.words if room and len(word) <= LONGEST_WORD else rare)[word] = np.array(ids.ids, "<u2").tobytes()
+        for word, pair in parts.items():
+            if len(pair) == 2:
+                ids = b"".join([rare[p] if p in rare else self.words[p] for p in pair])
+                (self.words if room and len(word) <= LONGEST_WORD else rare)[word] = ids
         return rare
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
+        raw = text.encode()
+        if not (b"\xcc" in raw or b"\xcd" in raw):  # combining marks join a capital and a small letter differently
+            raw = raw.lower()
+        words = raw.replace(b"\n", b" ").split(b" ")
         unseen = set(words).difference(self.words)
         rare = self._learn(unseen) if unseen else None
         if rare:
