@@ -15,8 +15,9 @@ are removed whole. The others take three steps.
    compiles the phrases of its own documents into an Aho-Corasick automaton, so
    automata stay small however many phrases recur, and runs every text of the
    batch through it. Only windows around an occurrence go on.
-3. *Judge.* The earliest place of each such window is found by one aggregate;
-   all other places are removed.
+3. *Judge.* The earliest place of each window that occurs twice is written by
+   one aggregate; all other places are removed. As the join then reads two
+   tables, Spark can split a passage that very many documents share.
 
 A null text has no words. Texts shorter than a window are kept. Repeated rows
 start at equal places, so neither is the earlier one. Rows without ``doc_id``
@@ -172,9 +173,9 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     marked = staged(phrases.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_set("place").alias("places")), "marked")
     windows = staged(_join_places(known, marked, "inner").select("doc_id", "text", "places").mapInArrow(
         _list_windows(window), "a bigint, b bigint, doc_id bigint, place int"), "windows")
-    earliest = windows.groupBy("a", "b").agg(F.min(F.struct("doc_id", "place")).alias("first"),
-                                             F.max(F.struct("doc_id", "place")).alias("last")).where("first != last")
-    later = windows.join(earliest.select("a", "b", "first"), ["a", "b"]).where(F.struct("doc_id", "place") != F.col("first"))
+    earliest = staged(windows.groupBy("a", "b").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").drop("n"), "earliest")
+    later = join_small(windows, earliest, ["a", "b"]).where(F.struct("doc_id", "place") != F.col("first"))
     removed = staged(later.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "removed")
     again = join_small(texts, copies.withColumn("copy", F.lit(True)), "doc_id", "left")
     return _join_places(again, removed, "left").select("doc_id", "text", "places", F.coalesce("copy", F.lit(False))).mapInArrow(
