@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomledger.functions.ordering import running_sum
+from loomledger.functions.staging import join_small, staged
 from loomledger.operators.classify import classify_titles
 from loomledger.operators.matching import resolve_pairs
 from loomledger.sources.demand_csv import demand_uploads, parse_demand_csv
@@ -37,9 +38,9 @@ def _first_per_group(df: DataFrame, group: list[str], order: Column, flag: str)
 
 def upload_fingerprints(uploads: DataFrame) -> DataFrame:
     """Demand uploads with their fingerprint and whether an earlier upload had the same bytes."""
-    staged = demand_uploads(uploads).select(
+    files = demand_uploads(uploads).select(
         "upload_id", "uploaded_at", "file_name", fingerprint(F.col("content")).alias("fingerprint"))
-    marked = _first_per_group(staged, ["fingerprint"], F.struct("uploaded_at", "upload_id"), "_first")
+    marked = _first_per_group(files, ["fingerprint"], F.struct("uploaded_at", "upload_id"), "_first")
     return marked.withColumn("duplicate", ~F.col("_first")).drop("_first")
 
 
@@ -50,8 +51,8 @@ def pull_fingerprint(tab: Column, pulled_on: Column) -> Column:
 def pull_fingerprints(cells: DataFrame) -> DataFrame:
     """Distinct sheet pulls ``(tab, pulled_on)`` with fingerprint and repeat flag."""
     pulls = cells.select("tab", "pulled_on").distinct()
-    staged = pulls.withColumn("fingerprint", pull_fingerprint(F.col("tab"), F.col("pulled_on")))
-    marked = _first_per_group(staged, ["fingerprint"], F.struct("pulled_on", "tab"), "_first")
+    marked = pulls.withColumn("fingerprint", pull_fingerprint(F.col("tab"), F.col("pulled_on")))
+    marked = _first_per_group(marked, ["fingerprint"], F.struct("pulled_on", "tab"), "_first")
     return marked.withColumn("duplicate", ~F.col("_first")).drop("_first")
 
 
@@ -103,6 +104,8 @@ class PriorImports:
 class DemandImport:
     """The whole upload import over a set of files, computed once and shared.
 
+    Files are parsed once, repeated ones not at all; the matched rows are
+    written to the shared checkpoint folder and every output reads them there.
     ``rows`` holds every parsed row of the kept files with ``fresh``, and for
     fresh rows the match (``blank_id``, ``tier``, labels). The other outputs
     derive from it. With ``prior`` the files are imported after earlier ones:
@@ -117,22 +120,24 @@ class DemandImport:
         self.blanks = blanks
         self.rules = rules
         self.prior = prior
-        parsed = parse_demand_csv(uploads)
-        self.resolution = resolve_pairs(parsed, mappings, blanks, rules, max_tier)
         self.fingerprints = upload_fingerprints(uploads)
         if prior is not None:
             seen = prior.fingerprints.select("fingerprint").distinct().withColumn("seen", F.lit(True))
             self.fingerprints = (self.fingerprints.join(seen, "fingerprint", "left")
                                  .withColumn("duplicate", F.col("duplicate") | F.coalesce("seen", F.lit(False)))
                                  .drop("seen"))
+        self.fingerprints = staged(self.fingerprints, "uploads")
         kept = self.fingerprints.filter(~F.col("duplicate"))
+        files = join_small(uploads, kept.select("upload_id"), "upload_id", "left_semi")
+        parsed = staged(parse_demand_csv(files), "demand-rows")
+        self.resolution = resolve_pairs(parsed, mappings, blanks, rules, max_tier)
         rows = parsed.join(kept.select("upload_id", "uploaded_at", "file_name", "fingerprint"), "upload_id")
         marked = mark_fresh(rows)
         if prior is not None:
             old = prior.order_ids.select("order_id").distinct().withColumn("old", F.lit(True))
             marked = (marked.join(old, "order_id", "left")
                       .withColumn("fresh", F.col("fresh") & ~F.coalesce("old", F.lit(False))).drop("old"))
-        self.rows = marked.join(self.resolution, ["product", "size"], "left")
+        self.rows = staged(marked.join(self.resolution, ["product", "size"], "left"), "matched-demand")
 
     @property
     def fresh(self) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomledger.operators import catalog as catalog_ops
-from loomledger.operators import catalog_updates, ledger, order_actions, stock_sheet_sync, sync_log, triage
+from loomledger.operators import catalog_updates, ledger, movements, order_actions, stock_sheet_sync, sync_log, triage
 from loomledger.operators import order_reports as reports
 from loomledger.operators import orders as order_ops
 from loomledger.operators.demand import DemandImport
 from loomledger.operators.sheet_import import SheetImport
+from loomledger.plans import stock
 from loomledger.sources import catalog_csv, order_feed
 from loomledger.tables import Tables
 
@@ -126,6 +127,14 @@ def run_stock_events(spark: SparkSession, folder: str, out_dir: str | None = Non
     return _write(tables, out_dir, dry_run)
 
 
+def run_stock_ledger(spark: SparkSession, folder: str, out_dir: str | None = None,
+                     dry_run: bool = False) -> dict[str, DataFrame]:
+    """The movement table of all kinds, and every blank's stock after its last movement."""
+    moves = stock.stock_movements(spark, folder)
+    tables = {"stock_ledger": moves, "ledger_blanks": movements.stock_after_movements(Tables(spark, folder).blanks, moves)}
+    return _write(tables, out_dir, dry_run)
+
+
 def run_catalog_import(spark: SparkSession, folder: str, out_dir: str | None = None,
                        dry_run: bool = False) -> dict[str, DataFrame]:
     """Bulk catalog files: the new catalog, the mapping table and every rejected row."""

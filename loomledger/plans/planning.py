@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomledger.operators import forecast, ledger, title_model
+from loomledger.operators import forecast, ledger, orders, print_plan, title_model
 from loomledger.operators.classify import classify_titles
 from loomledger.operators.demand import DemandImport
+from loomledger.sources import order_feed
 from loomledger.sources.demand_csv import parse_demand_csv
 from loomledger.tables import Tables
 
@@ -41,6 +42,14 @@ def days_to_stockout(spark: SparkSession, folder: str, as_of: dt.date | None = N
     return forecast.days_to_stockout(t.blanks, used, closing, as_of)
 
 
+def blanks_for_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Blanks that open store orders need, against stock."""
+    t = Tables(spark, folder)
+    counted = order_feed.counted_payloads(t.order_payloads)
+    return print_plan.blanks_for_open_orders(orders.order_snapshot(counted), orders.line_items_snapshot(counted),
+                                             t.blanks, t.sku_mappings, t.keyword_rules)
+
+
 def title_garment_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Learned garment for each distinct demand title the keyword rules leave unlabelled."""
     t = Tables(spark, folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomledger.operators import buyer_groups, ledger, sketches, sync_log
+from loomledger.operators import buyer_groups, ledger, sketches
 from loomledger.operators import demand as demand_ops
 from loomledger.operators import orders as order_ops
 from loomledger.operators.order_reports import top_ranked
@@ -17,9 +17,7 @@ def recent_runs(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
     """The newest demand imports with the latest import time and latest sync run."""
     t = Tables(spark, folder)
     batches = demand_ops.DemandImport(t.csv_uploads, t.sku_mappings, t.blanks, t.keyword_rules).batches()
-    fetches = order_feed.parse_fetches(t.order_payloads)
-    runs = (sync_log.sync_run_summary(fetches).filter(F.col("store_prefix") == "ALL").select("run_id")
-            .join(fetches.groupBy("run_id").agg(F.min("fetched_at").alias("started_at")), "run_id"))
+    runs = t.order_payloads.groupBy("run_id").agg(F.min("fetched_at").alias("started_at"))
     latest_run = runs.agg(F.max_by("run_id", F.struct("started_at", "run_id"))).scalar()
     latest_import = batches.agg(F.max("imported_at")).scalar()
     order = [F.col("imported_at").desc(), F.col("batch_id").desc()]

@@ -34,8 +34,6 @@ def process_batch(batch: DataFrame, epoch_id: int, state_dir: str, mappings: Dat
     spark = batch.sparkSession
     uploads = batch.filter(F.col("form") == "demand").persist()
     imp = DemandImport(uploads, mappings, blanks, rules, prior=_prior(spark, state_dir, epoch_id))
-    # Six tables are written from the same matched rows; keep them for this batch only.
-    imp.rows = imp.rows.persist()
     write_epoch(imp.fingerprints.filter(~F.col("duplicate")).select("upload_id", "fingerprint"),
                 state_dir, "fingerprints", epoch_id)
     write_epoch(imp.demand(), state_dir, "demand", epoch_id)
@@ -43,7 +41,6 @@ def process_batch(batch: DataFrame, epoch_id: int, state_dir: str, mappings: Dat
     write_epoch(imp.batches(), state_dir, "import_batches", epoch_id)
     write_epoch(imp.unmapped_rows(), state_dir, "unmapped_queue", epoch_id)
     write_epoch(imp.learned_mappings(), state_dir, "learned_mappings", epoch_id)
-    imp.rows.unpersist()
     uploads.unpersist()
 
 

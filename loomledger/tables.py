@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 INPUT_TABLES = (
     "store_registry", "keyword_rules", "blanks", "sku_mappings", "order_payloads",
     "fulfillment_orders", "order_actions", "csv_uploads", "demand_sheet_cells",
-    "stock_sheet_cells", "inventory_events", "product_pages",
+    "stock_sheet_cells", "inventory_events", "product_pages", "restock_updates",
 )
 
 
