@@ -169,8 +169,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                     .where("doc_id != first").select("doc_id").distinct(), "copies")
     known = join_small(known, copies, "doc_id", "left_anti")
     phrases = staged(known.mapInArrow(_list_phrases(window), "phrase bigint, doc_id bigint, place int"), "phrases")
-    recurring = phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("phrase")
-    marked = staged(phrases.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_set("place").alias("places")), "marked")
+    recurring = staged(phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("phrase"), "recurring")
+    marked = staged(join_small(phrases, recurring, "phrase").groupBy("doc_id").agg(F.collect_set("place").alias("places")), "marked")
     windows = staged(_join_places(known, marked, "inner").select("doc_id", "text", "places").mapInArrow(
         _list_windows(window), "a bigint, b bigint, doc_id bigint, place int"), "windows")
     earliest = staged(windows.groupBy("a", "b").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
