@@ -158,8 +158,8 @@ def order_snapshot(counted: DataFrame) -> DataFrame:
     """The current order table: one row per order key from its last-arriving fetch.
 
     One ``max_by`` per column over the arrival key (all pick the same fetch;
-    fetches with equal arrival are equal), a hash aggregate with a map-side
-    partial step; columns a job never reads are pruned away.
+    fetches with equal arrival are equal), so columns a job never reads are
+    pruned away.
     """
     order = arrival()
     return (counted.groupBy(*ORDER_KEY)
@@ -167,6 +167,16 @@ def order_snapshot(counted: DataFrame) -> DataFrame:
                  F.max_by("fetched_at", order).alias("synced_at")))
 
 
+def latest_fetches(counted: DataFrame) -> DataFrame:
+    """The last-arriving fetch of each order, whole and with its arrival fields.
+
+    Those of disjoint sets of fetches, taken together, serve as fetches again.
+    """
+    fields = [*ORDER_FIELDS, "page_no", "position", "fetched_at"]
+    return (counted.groupBy(*ORDER_KEY).agg(F.max_by(F.struct(*fields), arrival()).alias("f"))
+            .select(*ORDER_KEY, "f.*"))
+
+
 def line_partials(counted: DataFrame) -> DataFrame:
     """Per order line: latest values with their arrival, first ids and when first seen.
 

@@ -22,7 +22,14 @@ def sheet_arrival() -> Column:
 
 
 class SheetImport:
-    def __init__(self, cells: DataFrame, mappings: DataFrame, blanks: DataFrame, rules: DataFrame):
+    """The import of all pulls in ``cells``.
+
+    ``seen`` (order_id) names orders that earlier imports stored; their rows
+    are skipped.
+    """
+
+    def __init__(self, cells: DataFrame, mappings: DataFrame, blanks: DataFrame, rules: DataFrame,
+                 seen: DataFrame | None = None):
         self.blanks = blanks
         self.mappings = mappings
         parsed = parse_demand_sheets(cells)
@@ -32,6 +39,10 @@ class SheetImport:
         rows = self.data.filter("kept")
         firsts = rows.groupBy("order_id").agg(F.min(sheet_arrival()).alias("_least"))
         rows = rows.join(firsts, "order_id").withColumn("fresh", F.col("_least") == sheet_arrival()).drop("_least")
+        if seen is not None:
+            old = seen.select("order_id").distinct().withColumn("_old", F.lit(True))
+            rows = (rows.join(old, "order_id", "left")
+                    .withColumn("fresh", F.col("fresh") & F.col("_old").isNull()).drop("_old"))
         self.rows = rows.join(self.resolution.select("product", "size", "blank_id", "tier"),
                               ["product", "size"], "left")
 
@@ -60,6 +71,13 @@ class SheetImport:
             F.concat(F.lit("Order "), F.col("order_id")).alias("notes"),
             F.col("pulled_on").alias("movement_date"), "tab")
 
+    def closing_stock(self) -> DataFrame:
+        """All blanks, with stock reduced by one unit for each matched fresh row."""
+        taken = (self.fresh.filter(F.col("blank_id").isNotNull())
+                 .groupBy("blank_id").agg(F.count(F.lit(1)).alias("taken")))
+        return (self.blanks.join(taken, "blank_id", "left")
+                .withColumn("current_stock", F.col("current_stock") - F.coalesce("taken", F.lit(0))).drop("taken"))
+
     def summary(self) -> DataFrame:
         """One row per pull that records a batch, plus an ``ALL`` row per day."""
         per_pull_rows = self.data.groupBy(*GRID).agg(

@@ -2,17 +2,19 @@
 
 Every writer takes an output folder and overwrites its own tables there, so a
 rerun on the same input leaves every table unchanged. ``dry_run`` computes the
-same results and writes nothing. Each returns the DataFrames it wrote (or
-would write), by table name.
+same results and writes no table. Each returns its tables by name, read back
+from where they were written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomledger.functions.staging import staged
 from loomledger.operators import catalog as catalog_ops
 from loomledger.operators import catalog_updates, ledger, movements, order_actions, stock_sheet_sync, sync_log, triage
 from loomledger.operators import order_reports as reports
@@ -20,32 +22,42 @@ from loomledger.operators import orders as order_ops
 from loomledger.operators.demand import DemandImport
 from loomledger.operators.sheet_import import SheetImport
 from loomledger.plans import stock
+from loomledger.session import checkpoint_root
 from loomledger.sources import catalog_csv, order_feed
+from loomledger.sources.demand_sheets import parse_demand_sheets
 from loomledger.tables import Tables
 
 REPORT_AS_OF = dt.date(2025, 6, 30)
 
 
 def _write(tables: dict[str, DataFrame], out_dir: str | None, dry_run: bool) -> dict[str, DataFrame]:
-    if out_dir and not dry_run:
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
-    return tables
+    if not out_dir or dry_run:
+        return tables
+    written = {}
+    for name, df in tables.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        written[name] = df.sparkSession.read.schema(df.schema).parquet(path)
+    return written
 
 
 def run_order_sync(spark: SparkSession, folder: str, out_dir: str | None = None,
                    dry_run: bool = False) -> dict[str, DataFrame]:
-    """Orders, lines, shipments, store stamps, sync runs and quarantined fetches."""
+    """Orders, lines, shipments, store stamps, sync runs and quarantined fetches.
+
+    Payloads are parsed once, into a table in the shared checkpoint folder that
+    all six read.
+    """
     t = Tables(spark, folder)
-    fetches = order_feed.parse_fetches(t.order_payloads)
-    counted = order_feed.counted_payloads(t.order_payloads)
+    fetches = staged(order_feed.typed_fetches(t.order_payloads), "order-fetches")
+    counted = fetches.filter(F.col("status") == "ok")
     tables = {
         "shop_orders": order_ops.order_snapshot(counted),
         "order_items": order_ops.line_items_snapshot(counted),
         "fulfillments": order_ops.fulfillments_snapshot(counted),
         "stores": sync_log.store_sync_state(fetches, t.store_registry),
         "sync_runs": sync_log.sync_run_summary(fetches),
-        "fetch_errors": order_feed.quarantined_fetches(t.order_payloads),
+        "fetch_errors": order_feed.quarantined_fetches(fetches),
     }
     return _write(tables, out_dir, dry_run)
 
@@ -82,10 +94,19 @@ def run_demand_import(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 def run_sheet_import(spark: SparkSession, folder: str, out_dir: str | None = None,
-                     dry_run: bool = False) -> dict[str, DataFrame]:
-    """The scheduled import of the day's demand tabs."""
+                     dry_run: bool = False, day: dt.date | None = None) -> dict[str, DataFrame]:
+    """The scheduled import of demand tabs, and the stock it leaves.
+
+    With ``day`` only the tabs of the last pull day up to ``day`` are imported;
+    orders of earlier tabs count as stored.
+    """
     t = Tables(spark, folder)
-    imp = SheetImport(t.demand_sheet_cells, t.sku_mappings, t.blanks, t.keyword_rules)
+    cells, seen = t.demand_sheet_cells, None
+    if day:
+        pulled = cells.filter(F.col("pulled_on") <= F.lit(day)).agg(F.max("pulled_on")).first()[0]
+        seen = parse_demand_sheets(cells.filter(F.col("pulled_on") < F.lit(pulled)))
+        cells = cells.filter(F.col("pulled_on") == F.lit(pulled))
+    imp = SheetImport(cells, t.sku_mappings, t.blanks, t.keyword_rules, seen)
     tables = {
         "sheet_demand": imp.demand(),
         "sheet_movements": imp.movements(),
@@ -93,6 +114,7 @@ def run_sheet_import(spark: SparkSession, folder: str, out_dir: str | None = Non
         "sheet_learned_mappings": imp.learned_mappings(),
         "sheet_unmapped": imp.fresh.filter(F.col("blank_id").isNull()).select(
             "product", "size", "tab", "pulled_on", F.lit("pending").alias("status")),
+        "sheet_blanks": imp.closing_stock(),
     }
     return _write(tables, out_dir, dry_run)
 
@@ -164,18 +186,16 @@ def run_triage(spark: SparkSession, folder: str, out_dir: str | None = None,
     return _write(tables, out_dir, dry_run)
 
 
-def refresh_reports(spark: SparkSession, folder: str, as_of: dt.date = REPORT_AS_OF) -> dict[str, DataFrame]:
-    t = Tables(spark, folder)
-    counted = order_feed.counted_payloads(t.order_payloads)
-    orders = order_ops.order_snapshot(counted)
+def refresh_reports(orders: DataFrame, blanks: DataFrame, mappings: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
+    """Dashboard, sales and stock reports from the current order and blank tables."""
     scope = reports.sales_scope(orders, as_of - dt.timedelta(days=29), as_of)
     return {
         "dashboard_kpis": reports.dashboard_kpis(orders, as_of),
         "store_backlog": reports.store_backlog(orders),
         "daily_order_series": reports.daily_order_series(orders, as_of),
         "sales_by_store": reports.sales_by_store(scope),
-        "inventory_summary": catalog_ops.inventory_summary(t.blanks),
-        "stock_matrix": catalog_ops.stock_matrix(t.blanks, t.sku_mappings),
+        "inventory_summary": catalog_ops.inventory_summary(blanks),
+        "stock_matrix": catalog_ops.stock_matrix(blanks, mappings),
     }
 
 
@@ -183,18 +203,19 @@ def nightly_refresh(spark: SparkSession, folder: str, out_dir: str | None = None
                     as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """The scheduled run: sync orders, import the day's demand tabs, refresh the reports.
 
-    Writes every table under ``out_dir`` when given. Returns one row per table
-    with its row count, as a log of the run.
+    The steps run in this order and each reads what the one before it wrote, so
+    the reports show the orders just synced and the stock left by the import.
+    Tables go to ``out_dir``, or to a new folder beside the checkpoints.
+    Returns one row per table with its row count, as a log of the run.
     """
-    tables = {}
-    tables.update(run_order_sync(spark, folder, out_dir))
-    tables.update(run_sheet_import(spark, folder, out_dir))
-    tables.update(_write(refresh_reports(spark, folder, as_of), out_dir, False))
-    if out_dir:
-        tables = {name: spark.read.parquet(f"{out_dir.rstrip('/')}/{name}") for name in tables}
+    out = out_dir or f"{checkpoint_root(spark)}/nightly-{uuid.uuid4().hex}"
+    tables = run_order_sync(spark, folder, out)
+    tables |= run_sheet_import(spark, folder, out, day=as_of)
+    tables |= _write(refresh_reports(tables["shop_orders"], tables["sheet_blanks"], Tables(spark, folder).sku_mappings,
+                                     as_of), out, False)
     counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
               for name, df in tables.items()]
-    out = counts[0]
+    log = counts[0]
     for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        log = log.unionByName(c)
+    return log

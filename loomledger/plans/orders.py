@@ -41,7 +41,8 @@ def read_order_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_orders(spark: SparkSession, folder: str) -> DataFrame:
     """One wide order row per counted fetch, before deduplication, with its unit count."""
-    return order_ops.normalize_orders(_counted(spark, folder))
+    fetches = order_feed.parse_fetches(Tables(spark, folder).order_payloads)
+    return order_ops.normalize_orders(order_feed.typed_counted(fetches))
 
 
 def sync_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,20 +59,32 @@ def counted_payloads(payloads: DataFrame) -> DataFrame:
     once so the order, line and shipment aggregations of a job all reuse it.
     Columns a job does not read are pruned before the exchange.
     """
-    return typed_counted(parse_fetches(payloads))
+    return typed_counted(parse_fetches(payloads)).repartition("store_prefix", "order_id")
 
 
 def typed_counted(fetches: DataFrame) -> DataFrame:
-    """:func:`counted_payloads` from already parsed fetches."""
+    """The counted ones of already parsed fetches, typed and left where they are."""
     from loomledger.operators.orders import typed_fetch_columns
     ok = fetches.filter(F.col("status") == "ok")
-    typed = ok.select("store_prefix", "order_id", "run_id", "page_no", "position", "fetched_at",
-                      *typed_fetch_columns(F.col("doc")))
-    return typed.repartition("store_prefix", "order_id")
+    return ok.select("store_prefix", "order_id", "run_id", "page_no", "position", "fetched_at",
+                     *typed_fetch_columns(F.col("doc")))
 
 
-def quarantined_fetches(payloads: DataFrame) -> DataFrame:
-    """Failed fetches and unparsable payloads, as errors of their store and run."""
-    return (parse_fetches(payloads)
+def typed_fetches(payloads: DataFrame) -> DataFrame:
+    """Every fetch with its status and typed order fields, for jobs that write several tables.
+
+    ``payload`` stays only where the fetch doesn't count, as its error text.
+    Rows with status ``ok`` serve wherever counted fetches are asked for.
+    """
+    from loomledger.operators.orders import typed_fetch_columns
+    ok = F.col("status") == "ok"
+    parsed = parse_fetches(payloads).withColumn("doc", F.when(ok, F.col("doc")))
+    return parsed.select(*FETCH_COLUMNS, "order_id", "status", F.when(~ok, F.col("payload")).alias("payload"),
+                         *typed_fetch_columns(F.col("doc")))
+
+
+def quarantined_fetches(fetches: DataFrame) -> DataFrame:
+    """Failed fetches and unparsable payloads among ``fetches``, as errors of their store and run."""
+    return (fetches
             .filter(F.col("status") != "ok")
             .select(*FETCH_COLUMNS, "status", F.col("payload").alias("error_text")))

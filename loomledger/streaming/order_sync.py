@@ -2,10 +2,10 @@
 
 Every batch reduces its fetches to mergeable state:
 
-* ``order_fetches`` -- the last-arriving counted fetch of each order in the
-  batch (the latest over all batches is the latest over these);
-* ``line_parts`` / ``shipment_parts`` -- line and shipment partials;
-* ``run_facts`` / ``run_keys`` -- store-run failure facts and counted keys.
+* ``orders`` -- the typed fields of each order's last-arriving counted fetch in
+  the batch (the latest over all batches is the latest over these);
+* ``lines`` / ``shipments`` -- line and shipment partials;
+* ``store_runs`` / ``run_keys`` -- store-run times and failures, and counted keys.
 
 Reading merges the partitions: the order table is the last-arriving fetch per
 order over all batches, so a late fetch of an old order still overwrites it
@@ -21,31 +21,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loomledger.operators import orders as order_ops
 from loomledger.operators import sync_log
-from loomledger.sources.order_feed import arrival, counted_payloads, parse_fetches, typed_counted
-from loomledger.streaming.epochs import read_state, write_epoch
+from loomledger.sources.order_feed import typed_fetches
+from loomledger.streaming.epochs import read_parts, write_parts
 
 PAYLOAD_SCHEMA = ("store_prefix string, run_id bigint, page_no int, position int, fetched_at timestamp_ntz, "
                   "http_status int, payload string")
 
 
-def _latest_fetches(fetches: DataFrame) -> DataFrame:
-    counted = fetches.filter(F.col("status") == "ok")
-    latest = (counted.groupBy("store_prefix", "order_id")
-              .agg(F.max_by(F.struct("run_id", "page_no", "position", "fetched_at", "http_status", "payload"),
-                            arrival()).alias("w")))
-    return latest.select("store_prefix", "w.run_id", "w.page_no", "w.position", "w.fetched_at",
-                         "w.http_status", "w.payload")
-
-
 def process_batch(batch: DataFrame, epoch_id: int, state_dir: str) -> None:
-    """Reduce one batch of fetches to its state partitions."""
-    fetches = parse_fetches(batch).persist()
-    counted = typed_counted(fetches)
-    write_epoch(_latest_fetches(fetches), state_dir, "order_fetches", epoch_id)
-    write_epoch(order_ops.line_partials(counted), state_dir, "line_parts", epoch_id)
-    write_epoch(order_ops.shipment_partials(counted), state_dir, "shipment_parts", epoch_id)
-    write_epoch(sync_log.store_run_facts(fetches), state_dir, "run_facts", epoch_id)
-    write_epoch(sync_log.counted_keys(fetches), state_dir, "run_keys", epoch_id)
+    """Reduce one batch of fetches, parsed once, to its state partitions."""
+    fetches = typed_fetches(batch).persist()
+    counted = fetches.filter(F.col("status") == "ok")
+    for table, part, merge in (
+            ("orders", order_ops.latest_fetches(counted), order_ops.latest_fetches),
+            ("lines", order_ops.line_partials(counted), order_ops.merge_line_partials),
+            ("shipments", order_ops.shipment_partials(counted), order_ops.merge_shipment_partials),
+            ("store_runs", sync_log.store_run_facts(fetches), sync_log.merge_store_run_facts),
+            ("run_keys", sync_log.counted_keys(fetches), DataFrame.distinct)):
+        write_parts(part, state_dir, table, epoch_id, merge)
     fetches.unpersist()
 
 
@@ -64,31 +57,28 @@ def start_order_sync(spark: SparkSession, landing_dir: str, state_dir: str, chec
 
 
 class OrderState:
-    """Current order tables read back from the stream's state."""
+    """Current order tables read back from the stream's state, or as they were before an epoch."""
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, state_dir: str, before_epoch: int | None = None):
         self.spark = spark
         self.state_dir = state_dir
+        self.before_epoch = before_epoch
 
-    def _read(self, table: str, like: DataFrame | None = None, schema: str | None = None) -> DataFrame:
-        return read_state(self.spark, self.state_dir, table, schema or PAYLOAD_SCHEMA)
+    def _parts(self, table: str) -> DataFrame:
+        return read_parts(self.spark, self.state_dir, table, self.before_epoch)
 
     def orders(self) -> DataFrame:
-        return order_ops.order_snapshot(counted_payloads(self._read("order_fetches")))
+        return order_ops.order_snapshot(self._parts("orders"))
 
     def lines(self) -> DataFrame:
-        return order_ops.finish_lines(order_ops.merge_line_partials(self.spark.read.parquet(
-            f"{self.state_dir}/line_parts").drop("epoch")))
+        return order_ops.finish_lines(order_ops.merge_line_partials(self._parts("lines")))
 
     def shipments(self) -> DataFrame:
-        return order_ops.finish_shipments(order_ops.merge_shipment_partials(self.spark.read.parquet(
-            f"{self.state_dir}/shipment_parts").drop("epoch")))
+        return order_ops.finish_shipments(order_ops.merge_shipment_partials(self._parts("shipments")))
 
     def sync_runs(self) -> DataFrame:
-        facts = sync_log.merge_store_run_facts(self.spark.read.parquet(f"{self.state_dir}/run_facts").drop("epoch"))
-        keys = self.spark.read.parquet(f"{self.state_dir}/run_keys").drop("epoch")
-        return sync_log.sync_run_summary_from(facts, keys)
+        return sync_log.sync_run_summary_from(sync_log.merge_store_run_facts(self._parts("store_runs")),
+                                              self._parts("run_keys"))
 
     def store_stamps(self, registry: DataFrame) -> DataFrame:
-        facts = sync_log.merge_store_run_facts(self.spark.read.parquet(f"{self.state_dir}/run_facts").drop("epoch"))
-        return sync_log.store_sync_state_from(facts, registry)
+        return sync_log.store_sync_state_from(sync_log.merge_store_run_facts(self._parts("store_runs")), registry)

@@ -1,9 +1,10 @@
 """Daily live sales per store, kept current from the order-feed stream.
 
-The stream keeps the order-fetch state of :mod:`loomledger.streaming.order_sync`
-and, after each batch, rewrites the daily table from the merged order
-snapshot, so a later fetch that cancels, refunds or re-dates an order moves
-it out of its old day. Reading returns the table of the latest batch.
+The stream keeps the order state of :mod:`loomledger.streaming.order_sync`.
+After each batch it counts anew the days of each store that the batch's orders
+are on now or were on before, so a later fetch that cancels, refunds or
+re-dates an order moves it out of its old day. Reading takes each day's latest
+figures; a day left without live orders has none.
 """
 
 from __future__ import annotations
@@ -13,16 +14,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loomledger.operators.order_reports import store_daily_sales
+from loomledger.operators.orders import ORDER_KEY, order_day
 from loomledger.streaming import order_sync
-from loomledger.streaming.epochs import write_epoch
+from loomledger.streaming.epochs import table_dir, write_epoch
 
-DAILY_SCHEMA = "store_prefix string, day date, orders bigint, sales decimal(22,2), customers bigint"
+STORE_DAY = ["store_prefix", "day"]
+FIGURES = ["orders", "sales", "customers"]
 
 
 def process_batch(batch: DataFrame, epoch_id: int, state_dir: str) -> None:
     order_sync.process_batch(batch, epoch_id, state_dir)
-    daily = store_daily_sales(order_sync.OrderState(batch.sparkSession, state_dir).orders())
-    write_epoch(daily, state_dir, "daily_sales", epoch_id)
+    spark = batch.sparkSession
+    changed = spark.read.parquet(f"{table_dir(state_dir, 'orders')}/epoch={epoch_id}").select(*ORDER_KEY)
+    before = order_sync.OrderState(spark, state_dir, epoch_id).orders()
+    now = order_sync.OrderState(spark, state_dir, epoch_id + 1).orders()
+    days = (before.unionByName(now).join(changed, ORDER_KEY, "left_semi")
+            .select("store_prefix", order_day().alias("day")).distinct())
+    on_days = now.alias("o").join(days.alias("d"), F.col("o.store_prefix").eqNullSafe(F.col("d.store_prefix"))
+                                  & F.to_date("o.created_at").eqNullSafe(F.col("d.day")), "left_semi")
+    sales = store_daily_sales(on_days)
+    empty = days.select(*STORE_DAY, *[F.lit(None if c == "sales" else 0).cast(sales.schema[c].dataType).alias(c)
+                                      for c in FIGURES])
+    write_epoch(sales.unionByName(empty).groupBy(*STORE_DAY).agg(*[F.max(c).alias(c) for c in FIGURES]),
+                state_dir, "daily_sales", epoch_id)
 
 
 def start_store_daily_sales(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
@@ -38,6 +52,6 @@ def start_store_daily_sales(spark: SparkSession, landing_dir: str, state_dir: st
 
 
 def current_daily_sales(spark: SparkSession, state_dir: str) -> DataFrame:
-    table = spark.read.parquet(f"{state_dir}/daily_sales")
-    latest = table.agg(F.max("epoch")).scalar()
-    return table.filter(F.col("epoch") == latest).drop("epoch")
+    latest = spark.read.parquet(table_dir(state_dir, "daily_sales")).groupBy(*STORE_DAY).agg(
+        F.max_by(F.struct(*FIGURES), "epoch").alias("f"))
+    return latest.select(*STORE_DAY, "f.*").filter(F.col("orders") > 0)

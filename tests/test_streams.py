@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from loomledger.operators import orders as order_ops
 from loomledger.operators.demand import DemandImport
 from loomledger.operators.ledger import StockLedger
-from loomledger.sources.order_feed import counted_payloads
-from loomledger.streaming import demand_import, order_sync, stock_events
+from loomledger.sources.order_feed import counted_payloads, parse_fetches
+from loomledger.operators.order_reports import store_daily_sales as batch_daily_sales
+from loomledger.operators.sync_log import sync_run_summary
+from loomledger.streaming import demand_import, epochs, order_sync, stock_events, store_daily_sales
 from loomledger.streaming.epochs import read_state
 from loomledger.tables import Tables
 from tests.frames import normalized
@@ -59,3 +61,19 @@ def test_stock_events_in_batches(spark, scratch, sf001):
     got = stock_events.closing_stock(spark, f"{scratch}/state", t.blanks)
     assert normalized(got.collect()) == normalized(StockLedger(events, t.blanks).closing().collect())
     assert os.path.isdir(f"{scratch}/ckpt/commits")
+
+
+def test_daily_sales_follow_changed_orders_over_merged_state(spark, scratch, sf001, monkeypatch):
+    monkeypatch.setattr(epochs, "MERGE_EVERY", 2)
+    payloads = Tables(spark, sf001).order_payloads
+    state = f"{scratch}/state"
+    part = F.pmod(F.xxhash64("order_id_text", "position"), F.lit(4))
+    dealt = payloads.withColumn("order_id_text", F.substring("payload", 1, 40)).withColumn("_k", part).drop("order_id_text")
+    for epoch in (0, 1, 2, 2, 3, 3):  # two batches are replayed
+        store_daily_sales.process_batch(dealt.filter(F.col("_k") == epoch).drop("_k"), epoch, state)
+    orders = order_ops.order_snapshot(counted_payloads(payloads))
+    assert normalized(store_daily_sales.current_daily_sales(spark, state).collect()) == \
+        normalized(batch_daily_sales(orders).collect())
+    got = order_sync.OrderState(spark, state)
+    assert normalized(got.sync_runs().collect()) == normalized(sync_run_summary(parse_fetches(payloads)).collect())
+    assert sorted(os.listdir(f"{state}/orders_merged")) == ["end=1", "end=3"]
