@@ -3,9 +3,11 @@
 A text becomes a template: words in lower case, with numbers, units after
 numbers and capitalised words as typed placeholders that remember their value.
 Templates are compared by hashes of ``WINDOW`` consecutive tokens. Where
-enough of an item's windows occur in a document at one shift, the slots are
-compared: each value of the item must stand for one value in the document
-throughout. A plain copy is the case where no value changed.
+enough of an item's windows occur in a document at one shift, the slots in
+them are compared. Equal numbers may become different ones, and single names
+or words at the start of a sentence may be edited. Only if half of the names or
+more stand for several others each, and further values changed too, the
+document tells another story. A plain copy is the case where no value changed.
 
 Windows with fewer than half ordinary words carry no question and are not
 compared, and items shorter than a window are never found. A null text has no
@@ -59,6 +61,19 @@ def _windows(df: DataFrame, keep: list[str]) -> DataFrame:
     return coded
 
 
+def _other_story(slots: str) -> Column:
+    """Whether half of the names or more each stand for several others, while further values changed too."""
+    def torn(p: Column) -> Column:
+        same = lambda q: q["a"] == p["a"]
+        return (F.substring(p["a"], 1, 1) == "@") & F.exists(slots, lambda q: same(q) & (q["b"] != p["b"])) & ~F.exists(
+            slots, lambda q: same(q) & (q["b"] == q["a"]))
+
+    n_torn = F.size(F.filter(slots, torn))
+    names = F.size(F.filter(slots, lambda p: F.substring(p["a"], 1, 1) == "@"))
+    changed = F.size(F.filter(slots, lambda p: p["a"] != p["b"]))
+    return (n_torn > 0) & (2 * n_torn >= names) & (changed > n_torn)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """``(doc_id, item_id, share, changed_slots)`` of every benchmark item found in a document."""
     items = staged(with_computed(benchmark.where("text IS NOT NULL").select("item_id", "text"), "tokens",
@@ -82,15 +97,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
     pairs = staged(likely.join(whole, ["doc_id", "item_id"]), "pairs")
 
     value = lambda s: F.get(F.col("tokens"), s["at"] + F.col("shift"))
-    matched = F.filter(F.transform("slots", lambda s: F.struct(s["value"].alias("a"), value(s).alias("b"))),
-                       lambda p: F.substring(p["a"], 1, 1) == F.substring(p["b"], 1, 1))
+    in_window = lambda s: F.exists("found", lambda w: s["at"].between(w, w + WINDOW - 1))
+    matched = F.transform(F.filter("slots", in_window), lambda s: F.struct(s["value"].alias("a"), value(s).alias("b")))
     suspects = join_small(source, staged(pairs.select("doc_id").distinct(), "suspects"), "doc_id", "left_semi")
-    compared = (with_computed(suspects, "tokens", template_tokens(F.col("text")), ["doc_id"]).join(pairs, "doc_id")
-                .join(items.select("item_id", slots.alias("slots")), "item_id")
-                .select("doc_id", "item_id", "found", "item_windows", F.array_distinct(matched).alias("slots")))
-    one_value = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p["a"])))
-    changed = F.size(F.filter("slots", lambda p: p["a"] != p["b"]))
-    return (compared.where(one_value).groupBy("doc_id", "item_id").agg(
+    compared = with_computed(
+        with_computed(suspects, "tokens", template_tokens(F.col("text")), ["doc_id"]).join(pairs, "doc_id")
+        .join(items.select("item_id", slots.alias("slots")), "item_id"), "slots", matched, ["doc_id", "item_id", "found", "item_windows"])
+    changed = F.size(F.array_distinct(F.filter("slots", lambda p: p["a"] != p["b"])))
+    return (compared.where(~_other_story("slots")).groupBy("doc_id", "item_id").agg(
         (F.size(F.array_distinct(F.flatten(F.collect_set("found")))) / F.max("item_windows")).alias("share"),
         F.max(changed).cast("bigint").alias("changed_slots")).where(F.col("share") >= least_share))
 

@@ -52,6 +52,20 @@ def test_leaks_with_other_values(spark):
     assert found[2, 10].changed_slots >= 4
 
 
+def leaks(spark, docs, items):
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string"),
+                                       spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string"))
+    return {(r.doc_id, r.item_id): r for r in found.collect()}
+
+
+def test_leaks_with_one_edited_occurrence(spark):
+    # Made up for the test: repeated names, numbers and first words, of which one is edited.
+    short = "The farmer sells 4 eggs and 4 pears at noon. The buyer pays with old silver coins."
+    docs = [short.replace("The buyer", "This buyer"), short.replace("The farmer", "A farmer").replace("The buyer", "This buyer"),
+            short.replace("4 eggs", "6 eggs").replace("4 pears", "9 pears"), ITEM.replace("does Tom", "does Peter")]
+    assert set(leaks(spark, docs, [short, ITEM])) == {(0, 0), (1, 0), (2, 0), (3, 1)}
+
+
 def test_leaks_find_every_embedded_item(spark, sf001):
     from loomledger.tables import read_table
     docs = read_table(spark, sf001, "documents").select("doc_id", "text").collect()
