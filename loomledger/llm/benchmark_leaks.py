@@ -8,6 +8,8 @@ them are compared. Equal numbers may become different ones, and single names
 or words at the start of a sentence may be edited. Only if half of the names or
 more stand for several others each, and further values changed too, the
 document tells another story. A plain copy is the case where no value changed.
+Names are known by their capital letter, so texts are also compared with names
+as plain words; this finds copies in lower case or capitals.
 
 Windows with fewer than half ordinary words carry no question and are not
 compared, and items shorter than a window are never found. A null text has no
@@ -25,7 +27,7 @@ from loomledger.functions.parallel import with_computed
 from loomledger.functions.staging import join_small, staged
 from loomledger.tables import read_table
 
-#: Tokens in a window (a power of two), and the share of an item's windows that must be found.
+#: Tokens in a window, and the share of an item's windows that must be found.
 WINDOW, LEAST_SHARE = 8, 0.5
 #: Units that become placeholders after a number.
 UNITS = ("km|cm|mm|m|miles?|feet|inch(?:es)?|kg|mg|g|pounds?|lbs?|oz|ml|l|liters?|litres?|hours?|minutes?|seconds?|days?|"
@@ -33,14 +35,21 @@ UNITS = ("km|cm|mm|m|miles?|feet|inch(?:es)?|kg|mg|g|pounds?|lbs?|oz|ml|l|liters
 MARKS = ["#", "%", "@"]
 
 
-def template_tokens(text: Column) -> Column:
-    """Words of ``text``; placeholders are ``#number``, ``%unit`` and ``@name``."""
-    plain = F.translate(text, "#%@_", "    ")
-    numbers = F.regexp_replace(plain, r"(?<![\p{L}\p{N}])(\d+)(?:[.,:](\d+))?(?:[.,:](\d+))?", " #$1_$2_$3 ")
-    units = F.regexp_replace(numbers, rf"(?<=_ ) *({UNITS})(?![\p{{L}}\p{{N}}])", " %$1 ")
+def both_forms(texts: DataFrame, key: str, values: bool) -> DataFrame:
+    """``(key, form, tokens)``: the words of each text, with (``template``) and without (``plain``) names as placeholders.
+
+    Placeholders are ``#number``, ``%unit`` and ``@name``; without ``values`` they are the mark alone.
+    """
+    number, unit, name_ = (" #$1_$2_$3_ ", " %$1 ", " @$1_$2_$3 ") if values else (" # ", " % ", " @ ")
+    plain = F.translate("text", "#%@_", "    ")
+    numbers = F.regexp_replace(plain, r"(?<![\p{L}\p{N}])(\d+)(?:[.,:](\d+))?(?:[.,:](\d+))?", number)
+    units = F.regexp_replace(numbers, rf"(?<=[#_] ) *((?i:{UNITS}))(?![\p{{L}}\p{{N}}])", unit)
     name = r"(\p{Lu}[\p{L}\p{M}]*)"
-    names = F.regexp_replace(units, rf"(?<![\p{{L}}\p{{N}}#%_]){name}(?: {name})?(?: {name})?", " @$1_$2_$3 ")
-    return F.filter(F.split(F.lower(names), r"[^\p{L}\p{M}\p{N}#%@_]+"), lambda t: t != "")
+    names = F.regexp_replace("marked", rf"(?<![\p{{L}}\p{{N}}#%_]){name}(?: {name})?(?: {name})?", name_)
+    words = lambda marked: F.array_remove(F.split(F.lower(marked), r"[^\p{L}\p{M}\p{N}#%@_]+"), "")
+    forms = F.array(*[F.struct(F.lit(form).alias("form"), words(text).alias("tokens"))
+                      for form, text in (("template", names), ("plain", F.col("marked")))])
+    return with_computed(texts, "marked", units, [key]).select(key, F.inline(forms))
 
 
 def _kind(token: Column) -> Column:
@@ -49,16 +58,11 @@ def _kind(token: Column) -> Column:
     return F.when(first.isin(MARKS), first)
 
 
-def _windows(df: DataFrame, keep: list[str]) -> DataFrame:
-    """``df`` with ``tokens`` replaced by ``windows``, the hashes of all runs of WINDOW template tokens."""
-    coded = with_computed(df, "windows", F.transform("tokens", lambda t: F.xxhash64(F.coalesce(_kind(t), t))), keep)
-    reach = 1
-    while reach < WINDOW:
-        n = F.greatest(F.size("windows") - reach, F.lit(0))
-        coded = with_computed(coded, "windows", F.zip_with(
-            F.slice("windows", F.lit(1), n), F.slice("windows", F.lit(reach + 1), n), lambda a, b: F.xxhash64(a, b)), keep)
-        reach *= 2
-    return coded
+def _windows(df: DataFrame, codes: str, keep: list[str], at: str) -> DataFrame:
+    """``keep``, place and hash (``window``) of every run of WINDOW ``codes``, told apart by form."""
+    run = F.xxhash64("form", *[F.get(F.col(codes), F.col(at) + i) for i in range(WINDOW)])
+    return df.select("*", F.posexplode(codes).alias(at, "_first")).where(
+        F.col(at) + WINDOW <= F.size(codes)).select(*keep, at, run.alias("window"))
 
 
 def _other_story(slots: str) -> Column:
@@ -76,37 +80,38 @@ def _other_story(slots: str) -> Column:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """``(doc_id, item_id, share, changed_slots)`` of every benchmark item found in a document."""
-    items = staged(with_computed(benchmark.where("text IS NOT NULL").select("item_id", "text"), "tokens",
-                                 template_tokens(F.col("text")), ["item_id"]), "items")
+    items = staged(both_forms(benchmark.where("text IS NOT NULL").select("item_id", "text"), "item_id", True), "items")
     slots = F.filter(F.transform("tokens", lambda t, i: F.struct(i.alias("at"), t.alias("value"))),
                      lambda s: _kind(s["value"]).isNotNull())
-    placed = _windows(items, ["item_id", "tokens"]).select("item_id", "tokens", F.posexplode("windows").alias("item_at", "window"))
-    words = F.size(F.filter(F.slice("tokens", F.col("item_at") + 1, F.lit(WINDOW)), lambda t: _kind(t).isNull()))
-    known = staged(placed.where(words >= WINDOW // 2).select("item_id", "item_at", "window").distinct(), "item-windows")
-    sizes = known.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
+    coded = with_computed(items, "codes", F.transform("tokens", lambda t: F.coalesce(_kind(t), t)))
+    placed = _windows(coded, "codes", ["item_id", "form", "codes"], "item_at")
+    words = F.size(F.filter(F.slice("codes", F.col("item_at") + 1, F.lit(WINDOW)), lambda t: _kind(t).isNull()))
+    known = staged(placed.where(words >= WINDOW // 2).select("item_id", "form", "item_at", "window").distinct(), "item-windows")
+    sizes = known.groupBy("item_id", "form").agg(F.countDistinct("item_at").alias("item_windows"))
 
     source = docs.where("text IS NOT NULL").select("doc_id", "text")
-    tokens = with_computed(source, "tokens", template_tokens(F.col("text")), ["doc_id"])
-    seen = _windows(tokens, ["doc_id"]).select("doc_id", F.posexplode("windows").alias("doc_at", "window"))
-    hits = join_small(seen, known, "window").groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("found"))
+    seen = _windows(both_forms(source, "doc_id", False), "tokens", ["doc_id"], "doc_at")
+    hits = join_small(seen, known, "window").groupBy(
+        "doc_id", "item_id", "form", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("found"))
     likely = staged(hits, "hits")
-    whole = likely.groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("all_found")).join(sizes, "item_id").where(
-        F.col("all_found") >= F.col("item_windows") * least_share).select("doc_id", "item_id", "item_windows")
-    pairs = staged(likely.join(whole, ["doc_id", "item_id"]), "pairs")
+    whole = likely.groupBy("doc_id", "item_id", "form").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("all_found")).join(sizes, ["item_id", "form"]).where(
+        F.col("all_found") >= F.col("item_windows") * least_share).select("doc_id", "item_id", "form", "item_windows")
+    pairs = staged(likely.join(whole, ["doc_id", "item_id", "form"]), "pairs")
 
     value = lambda s: F.get(F.col("tokens"), s["at"] + F.col("shift"))
     in_window = lambda s: F.exists("found", lambda w: s["at"].between(w, w + WINDOW - 1))
     matched = F.transform(F.filter("slots", in_window), lambda s: F.struct(s["value"].alias("a"), value(s).alias("b")))
     suspects = join_small(source, staged(pairs.select("doc_id").distinct(), "suspects"), "doc_id", "left_semi")
     compared = with_computed(
-        with_computed(suspects, "tokens", template_tokens(F.col("text")), ["doc_id"]).join(pairs, "doc_id")
-        .join(items.select("item_id", slots.alias("slots")), "item_id"), "slots", matched, ["doc_id", "item_id", "found", "item_windows"])
+        both_forms(suspects, "doc_id", True).join(pairs, ["doc_id", "form"])
+        .join(items.select("item_id", "form", slots.alias("slots")), ["item_id", "form"]),
+        "slots", matched, ["doc_id", "item_id", "form", "found", "item_windows"])
     changed = F.size(F.array_distinct(F.filter("slots", lambda p: p["a"] != p["b"])))
-    return (compared.where(~_other_story("slots")).groupBy("doc_id", "item_id").agg(
+    found = compared.where(~_other_story("slots")).groupBy("doc_id", "item_id", "form").agg(
         (F.size(F.array_distinct(F.flatten(F.collect_set("found")))) / F.max("item_windows")).alias("share"),
-        F.max(changed).cast("bigint").alias("changed_slots")).where(F.col("share") >= least_share))
+        F.max(changed).cast("bigint").alias("changed_slots")).where(F.col("share") >= least_share)
+    return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("changed_slots").alias("changed_slots"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

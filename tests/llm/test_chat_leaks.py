@@ -66,6 +66,13 @@ def test_leaks_with_one_edited_occurrence(spark):
     assert set(leaks(spark, docs, [short, ITEM])) == {(0, 0), (1, 0), (2, 0), (3, 1)}
 
 
+def test_leaks_in_other_case(spark):
+    docs = [f"Before it. {ITEM.lower()} and after", f"BEFORE. {ITEM.upper()} AND AFTER", ITEM.title(), ITEM.lower().replace("12", "40")]
+    found = leaks(spark, docs, [ITEM])
+    assert set(found) == {(i, 0) for i in range(4)}
+    assert [found[i, 0].changed_slots for i in range(4)] == [0, 0, 0, 1]
+
+
 def test_leaks_find_every_embedded_item(spark, sf001):
     from loomledger.tables import read_table
     docs = read_table(spark, sf001, "documents").select("doc_id", "text").collect()
