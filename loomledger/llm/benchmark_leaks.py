@@ -12,8 +12,10 @@ Names are known by their capital letter, so texts are also compared with names
 as plain words; this finds copies in lower case or capitals.
 
 Windows with fewer than half ordinary words carry no question and are not
-compared, and items shorter than a window are never found. A null text has no
-windows. Repeated rows and repeated items give one result for each pair of
+compared. Items without any other window, such as short questions, are found
+where all their words and numbers occur in a row; items without a word are no
+question. In scripts without blanks every letter counts as a word. A null text
+has no windows. Repeated rows and repeated items give one result for each pair of
 ids. Empty tables give an empty result. All work is done by Spark's own
 functions.
 """
@@ -33,6 +35,8 @@ WINDOW, LEAST_SHARE = 8, 0.5
 UNITS = ("km|cm|mm|m|miles?|feet|inch(?:es)?|kg|mg|g|pounds?|lbs?|oz|ml|l|liters?|litres?|hours?|minutes?|seconds?|days?|"
          "weeks?|months?|years?|percent|dollars?|euros?|cents?|degrees?")
 MARKS = ["#", "%", "@"]
+#: A letter of a script written without blanks; each is a word of its own.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*"
 
 
 def both_forms(texts: DataFrame, key: str, values: bool) -> DataFrame:
@@ -41,7 +45,8 @@ def both_forms(texts: DataFrame, key: str, values: bool) -> DataFrame:
     Placeholders are ``#number``, ``%unit`` and ``@name``; without ``values`` they are the mark alone.
     """
     number, unit, name_ = (" #$1_$2_$3_ ", " %$1 ", " @$1_$2_$3 ") if values else (" # ", " % ", " @ ")
-    plain = F.translate("text", "#%@_", "    ")
+    apart = F.when(F.col("text").rlike(UNSPACED), F.regexp_replace("text", f"({UNSPACED})", " $1 ")).otherwise(F.col("text"))
+    plain = F.translate(apart, "#%@_", "    ")
     numbers = F.regexp_replace(plain, r"(?<![\p{L}\p{N}])(\d+)(?:[.,:](\d+))?(?:[.,:](\d+))?", number)
     units = F.regexp_replace(numbers, rf"(?<=[#_] ) *((?i:{UNITS}))(?![\p{{L}}\p{{N}}])", unit)
     name = r"(\p{Lu}[\p{L}\p{M}]*)"
@@ -78,6 +83,19 @@ def _other_story(slots: str) -> Column:
     return (n_torn > 0) & (2 * n_torn >= names) & (changed > n_torn)
 
 
+def _exact_copies(source: DataFrame, short: DataFrame) -> DataFrame:
+    """Items of ``short`` (item_id, tokens) that occur in ``source`` with all their words and numbers."""
+    whole = staged(short.select("item_id", F.size("tokens").alias("n"), F.xxhash64("tokens").alias("run")).distinct(), "short-items")
+    lengths = sorted(r["n"] for r in whole.select("n").distinct().collect())
+    if not lengths:
+        return source.select("doc_id").limit(0).crossJoin(whole.select("item_id"))
+    words = both_forms(source, "doc_id", True).where("form = 'plain'").select("*", F.posexplode("tokens").alias("at", "_first"))
+    runs = F.array(*[F.when(F.col("at") + n <= F.size("tokens"), F.xxhash64(F.slice("tokens", F.col("at") + 1, F.lit(n))))
+                     for n in lengths])
+    return join_small(words.select("doc_id", F.explode(runs).alias("run")), whole.select("item_id", "run"), "run").select(
+        "doc_id", "item_id").distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """``(doc_id, item_id, share, changed_slots)`` of every benchmark item found in a document."""
     items = staged(both_forms(benchmark.where("text IS NOT NULL").select("item_id", "text"), "item_id", True), "items")
@@ -111,7 +129,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
     found = compared.where(~_other_story("slots")).groupBy("doc_id", "item_id", "form").agg(
         (F.size(F.array_distinct(F.flatten(F.collect_set("found")))) / F.max("item_windows")).alias("share"),
         F.max(changed).cast("bigint").alias("changed_slots")).where(F.col("share") >= least_share)
-    return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("changed_slots").alias("changed_slots"))
+    short = items.where((F.col("form") == "plain") & F.exists("tokens", lambda t: _kind(t).isNull())).join(
+        known.select("item_id").distinct(), "item_id", "left_anti")
+    exact = _exact_copies(source, short).select(
+        "doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(0).cast("bigint").alias("changed_slots"))
+    return found.groupBy("doc_id", "item_id").agg(
+        F.max("share").alias("share"), F.max("changed_slots").alias("changed_slots")).unionByName(exact)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,6 +73,14 @@ def test_leaks_in_other_case(spark):
     assert [found[i, 0].changed_slots for i in range(4)] == [0, 0, 0, 1]
 
 
+def test_short_items_are_found_as_exact_copies(spark):
+    # Made up for the test: questions without a window of ordinary words.
+    items = ["What is the capital of France?", "What is 12 + 7 * 31 - 4 + 18 - 9 + 55?", "法国的首都是哪里？", "法国的首都是哪一座城市，它有多少人口？"]
+    docs = [f"so they asked: {i} and left" for i in items[:2]] + [f"他问我{i}我不知道" for i in items[2:]]
+    docs += ["What is the capital of Spain? In France.", "What is 12 + 7 * 31 - 4 + 18 - 9 + 56?", "法国的城市"]
+    assert set(leaks(spark, docs, items)) == {(i, i) for i in range(4)}
+
+
 def test_leaks_find_every_embedded_item(spark, sf001):
     from loomledger.tables import read_table
     docs = read_table(spark, sf001, "documents").select("doc_id", "text").collect()
