@@ -1,12 +1,12 @@
 """Personal data in texts, and the words that give it away.
 
-Addresses, card and phone numbers are found by pattern and check. Words near
-them may still reveal them: if most documents with a word hold the same
-protected value beside it, reading the word tells who is meant. For each word
-in the surroundings of a value the corpus gives ``P(value | word)``; a word is
-disclosing if that reaches ``least_share`` and the word adds at least
-``least_bits`` bits about the value. Evidence must come from at least
-``least_contexts`` different surroundings, so copies of one text count once.
+Addresses, card and phone numbers are found by pattern and check. Other words
+may still reveal them: if most texts with a word hold the same protected value,
+reading the word tells who is meant. For each word of a text with a value the
+corpus gives ``P(value | word)``; a word is disclosing if that reaches
+``least_share`` and the word adds at least ``least_bits`` bits about the value.
+Evidence must come from at least ``least_contexts`` different texts. Copies of
+one text count once everywhere.
 Disclosing words are marked wherever they occur and replaced by a general
 label, like the values themselves.
 
@@ -34,8 +34,6 @@ PATTERNS = {
 }
 TERM = "term"
 SPAN = "array<struct<start:int,end:int,value:string>>"
-#: Characters on each side of a value that are its surroundings.
-REACH = 60
 WORD_BREAK = r"[^\p{L}]+"
 
 
@@ -94,23 +92,25 @@ def protected_values(text: Column) -> Column:
 
 def disclosing_words(docs: DataFrame, least_share: float = 0.5, least_bits: float = 3.0, least_contexts: int = 3) -> DataFrame:
     """Words (column ``word``) that reveal a protected value somewhere in ``docs`` (doc_id, text)."""
-    text = F.col("text")
-    around = lambda s: F.concat_ws(" ", F.substring(text, F.greatest(s["start"] - REACH, F.lit(0)) + 1, F.least(s["start"], F.lit(REACH))),
-                                   F.substring(text, s["end"] + 1, F.lit(REACH)))
-    values = staged(with_computed(docs, "base", protected_values(text), ["doc_id", "text"]).where(F.size("base") > 0).select(
-        "doc_id", F.explode(F.transform("base", lambda s: F.struct(F.lower(s["value"]).alias("value"), around(s).alias("around")))).alias("s")
-    ).select("doc_id", "s.*"), "values")
-    near = values.select("value", F.xxhash64("around").alias("context"), F.explode(F.array_distinct(
-        F.split(F.lower("around"), WORD_BREAK))).alias("word")).where(F.length("word") > 2)
-    linked = staged(near.groupBy("value", "word").agg(F.countDistinct("context").alias("contexts")).where(
-        F.col("contexts") >= least_contexts), "linked")
-    held = word_holders(docs, staged(linked.select("word").distinct(), "near-words")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("docs"))
-    holders = values.groupBy("value").agg(F.countDistinct("doc_id").alias("value_docs"))
-    share = F.least(F.col("contexts") / F.col("docs"), F.lit(1.0))
-    bits = F.log2(share * F.lit(docs.count()) / F.greatest("value_docs", F.lit(1)))
-    return (linked.join(held, "word").join(holders, "value").where((share >= least_share) & (bits >= least_bits))
-            .select("word").distinct())
+    text, text_id = F.col("text"), F.xxhash64("text").alias("text_id")
+    unnamed = F.transform("base", lambda s: s.withField("kind", F.lit("")))
+    based = with_computed(docs.select("text"), "base", protected_values(text)).where(F.size("base") > 0)
+    values = staged(based.select(text_id, F.array_distinct(F.transform("base", lambda s: F.lower(s["value"]))).alias("values"), F.array_distinct(
+        F.split(F.lower(sanitise(text, unnamed)), WORD_BREAK)).alias("words")).dropDuplicates(["text_id"]), "values")
+    holders = staged(values.select(F.explode("values").alias("value")).groupBy("value").agg(
+        F.count(F.lit(1)).alias("value_texts")).where(F.col("value_texts") >= least_contexts), "repeated-values")
+    held = staged(join_small(values.select("text_id", F.explode("values").alias("value")), holders.select("value"), "value"), "held-values")
+    near = join_small(values.select("text_id", F.explode("words").alias("word")).where(F.length("word") > 2),
+                      staged(held.select("text_id").distinct(), "value-texts"), "text_id", "left_semi")
+    counted = staged(near.groupBy("word").agg(F.count(F.lit(1)).alias("near")).where(F.col("near") >= least_contexts), "near-words")
+    texts = word_holders(docs.select(text_id.alias("doc_id"), "text"), counted.select("word")).groupBy("word").agg(
+        F.countDistinct("doc_id").alias("texts"))
+    likely = staged(counted.join(texts, "word").where(F.col("near") >= F.col("texts") * least_share).select("word", "texts"), "likely-words")
+    linked = join_small(near, likely, "word").join(held, "text_id").groupBy("value", "word", "texts").agg(
+        F.count(F.lit(1)).alias("both")).where(F.col("both") >= least_contexts)
+    share = F.col("both") / F.col("texts")
+    bits = F.log2(share * F.lit(docs.select(text_id).distinct().count()) / F.col("value_texts"))
+    return linked.join(holders, "value").where((share >= least_share) & (bits >= least_bits)).select("word").distinct()
 
 
 def word_holders(docs: DataFrame, words: DataFrame) -> DataFrame:

@@ -48,3 +48,13 @@ def test_disclosing_words_are_marked_everywhere(spark):
     clean = {r.doc_id: r.t for r in found.select("doc_id", personal_data.sanitise(found.text, found.found).alias("t")).collect()}
     assert clean[10] == "Here [TERM] appears alone"
     assert clean[500] == "One same copy quagmire of [EMAIL] here"
+
+
+def test_copies_count_once_and_signatures_count_in_every_text(spark):
+    far = "some more of it " * 8
+    texts = [f"plan {chr(97 + i) * 4} Zorblatt writes from zed@mail.example.com" for i in range(6)]
+    texts += texts[:1] * 10 + [f"plan {chr(97 + i) * 5} {far} Quibbly Works, q@mail.example.com" for i in range(6)]
+    texts += [f"Dremmel {far} {chr(97 + i) * 6} {far} d@mail.example.com" for i in range(6)]
+    texts += [f"plan some more works writes from {i}" for i in range(200)]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert {s.value.lower() for r in found.collect() for s in r.found if s.kind == "term"} == {"zorblatt", "quibbly", "dremmel"}
