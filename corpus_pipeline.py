@@ -17,10 +17,12 @@ from loomledger.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter or without a language that makes up half of them."""
+    """Drop documents without a letter or that the learned languages together don't explain; if none was learned, keep all."""
     model = language.fit_language_model(docs.select("text", "lang"))
+    if not model.languages:
+        return docs
     found = language.identify(docs, model, docs.columns)
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)).select(docs.columns)
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("gain") >= 0)).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

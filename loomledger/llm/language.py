@@ -94,8 +94,11 @@ def _mix(units: np.ndarray, starts: np.ndarray, of: np.ndarray, shares: np.ndarr
     return shares, likely
 
 
-def proportions(texts: list[bytes], log_likelihood: np.ndarray) -> np.ndarray:
-    """Shares of the languages (columns) in non-empty ``texts`` (rows)."""
+def proportions(texts: list[bytes], log_likelihood: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shares of the languages (columns) in non-empty ``texts`` (rows), and each text's gain over evenly drawn byte runs.
+
+    The gain is the mean log likelihood of a run less that of an even draw; below 0 the languages don't explain the text.
+    """
     runs, lengths = _runs(texts)
     begins = np.concatenate([[0], np.cumsum(lengths)[:-1]])
     counts = -(-lengths // UNIT)
@@ -117,11 +120,11 @@ def proportions(texts: list[bytes], log_likelihood: np.ndarray) -> np.ndarray:
             break
         shares = np.where(better[:, None], fewer, shares)
         likely = np.where(better, now, likely)
-    return shares
+    return shares, likely / lengths + np.log(BUCKETS)
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
-    """Columns ``keep`` of ``docs`` with ``lang_pred``, ``score`` and ``lang_shares`` (shares above 0 by language)."""
+    """Columns ``keep`` of ``docs`` with ``lang_pred``, ``score``, ``lang_shares`` (shares above 0 by language) and ``gain``."""
     languages, table = model.languages, model.log_likelihood
     source = docs.select(*keep, F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary")).alias("_text"))
 
@@ -132,19 +135,20 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFram
                 part = batch.slice(lo, 200)
                 texts = part.column(part.num_columns - 1).to_pylist()
                 known = [i for i, t in enumerate(texts) if t and languages]
-                names, scores, mixed = [UNKNOWN] * len(texts), [0.0] * len(texts), [[] for _ in texts]
+                names, scores, mixed, gains = [UNKNOWN] * len(texts), [0.0] * len(texts), [[] for _ in texts], [0.0] * len(texts)
                 if known:
-                    for i, row in zip(known, proportions([texts[i] for i in known], table)):
+                    for i, row, gain in zip(known, *proportions([texts[i] for i in known], table)):
                         best = int(row.argmax())
                         names[i], scores[i] = languages[best], min(1.0, float(row[best]))
+                        gains[i] = float(gain)
                         mixed[i] = [(k, float(x)) for k, x in zip(languages, row) if x > 0]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array(names), pa.array(scores, pa.float64()),
-                     pa.array(mixed, pa.map_(pa.string(), pa.float64()))],
-                    names=[*part.schema.names[:-1], "lang_pred", "score", "lang_shares"])
+                     pa.array(mixed, pa.map_(pa.string(), pa.float64())), pa.array(gains, pa.float64())],
+                    names=[*part.schema.names[:-1], "lang_pred", "score", "lang_shares", "gain"])
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1])
-    return source.mapInArrow(run, f"{kept}, lang_pred string, score double, lang_shares map<string,double>")
+    return source.mapInArrow(run, f"{kept}, lang_pred string, score double, lang_shares map<string,double>, gain double")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -156,4 +160,4 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every document, learning from the labelled documents not held out."""
     docs = read_table(spark, folder, "documents")
     model = fit_language_model(docs.where(~held_out(F.col("doc_id"))).select("text", "lang"))
-    return identify(docs.withColumn("held_out", held_out(F.col("doc_id"))), model, ["doc_id", "held_out"])
+    return identify(docs.withColumn("held_out", held_out(F.col("doc_id"))), model, ["doc_id", "held_out"]).drop("gain")

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from loomledger.llm import repeated_passages
 from loomledger.tables import read_table
@@ -46,3 +48,14 @@ def test_stages_keep_columns_and_clean_documents(spark, odd):
     ids = [r[0] for r in docs.select("doc_id").where("doc_id IS NOT NULL").collect()]
     assert len(ids) == len(set(ids))
     assert corpus_pipeline.pack_sequences(spark, docs, odd).select("doc_id").distinct().count() >= len(ids)
+
+
+def test_language_stage_keeps_mixtures_and_unlabelled_documents(spark, sf001):
+    docs = read_table(spark, sf001, "documents").select("doc_id", "text", "lang")
+    long = {r.lang: r.text[:1000] for r in docs.where("length(text) > 1000 AND lang IS NOT NULL").collect()}
+    assert len(long) >= 3
+    rows = [(-1, " ".join(long.values()), None), (-2, "123 !?", None), (-3, "これは学習していない言語の文章です。" * 9, None)]
+    left = corpus_pipeline.keep_known_languages(spark, docs.unionByName(spark.createDataFrame(rows, docs.schema)), sf001)
+    assert [r.doc_id for r in left.where("doc_id < 0").collect()] == [-1]
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, bare, sf001).count() == docs.count()
