@@ -15,9 +15,9 @@ are removed whole. The others take three steps.
    compiles the phrases of its own documents into an Aho-Corasick automaton, so
    automata stay small however many phrases recur, and runs every text of the
    batch through it. Only windows around an occurrence go on.
-3. *Judge.* The earliest place of each window that occurs twice is written by
-   one aggregate; all other places are removed. As the join then reads two
-   tables, Spark can split a passage that very many documents share.
+3. *Judge.* Equal windows of one slice of documents are settled there, so the
+   comparison of all slices gets each passage at most once a slice, however
+   many documents share it. All places but the earliest are removed.
 
 A null text has no words. Texts shorter than a window are kept. Repeated rows
 start at equal places, so neither is the earlier one. Rows without ``doc_id``
@@ -28,15 +28,16 @@ result.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomledger.functions.staging import join_small, staged
+from loomledger.llm.words import by_bytes
 from loomledger.tables import read_table
 
 PHRASE = 8
-#: Places in all documents together up to which they are sent to every executor.
-BROADCAST_PLACES = 4_000_000
+#: Ids of copied texts up to which they are sent to every executor.
+COPIES_SENT = 2_000_000
 #: Documents that share an automaton.
 BATCH = 200
 
@@ -109,17 +110,39 @@ def locate(texts: list[bytes], places: list[list[int]], window: int) -> list[np.
     return out
 
 
+def _first_of_each(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each place the first place with the same two hashes."""
+    order = np.lexsort((b, a))
+    new = np.ones(len(a), bool)
+    new[1:] = (a[order][1:] != a[order][:-1]) | (b[order][1:] != b[order][:-1])
+    first = np.empty(len(a), np.int64)
+    first[order] = order[new][np.cumsum(new) - 1]
+    return first
+
+
 def _list_windows(window: int):
+    """Windows around recurring phrases. Of equal ones in a slice only the first has hashes, so a passage that
+    very many documents share leaves one row a slice to compare."""
     def run(batches):
         import pyarrow as pa
         for batch in batches:
-            for lo in range(0, batch.num_rows, BATCH):
-                ids, texts, places = (c.to_pylist() for c in batch.slice(lo, BATCH).columns)
-                for doc, text, starts in zip(ids, texts, locate(texts, places, window)):
-                    words = _word_hashes(text.split())
-                    a, b = (run_hashes(words, window, f)[starts].view(np.int64) for f in _FACTORS)
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(starts), doc, np.int64)),
-                                                      pa.array(starts.astype(np.int32))], names=["a", "b", "doc_id", "place"])
+            for part in by_bytes(batch.take(np.argsort(batch.column(0).to_numpy(), kind="stable")), 1):
+                docs, places, hashes = [], [], ([], [])
+                for lo in range(0, part.num_rows, BATCH):
+                    ids, texts, marks = (c.to_pylist() for c in part.slice(lo, BATCH).columns)
+                    for doc, text, starts in zip(ids, texts, locate(texts, marks, window)):
+                        words = _word_hashes(text.split())
+                        for found, factor in zip(hashes, _FACTORS):
+                            found.append(run_hashes(words, window, factor)[starts].view(np.int64))
+                        docs.append(np.full(len(starts), doc, np.int64))
+                        places.append(starts)
+                doc, place, a, b = (np.concatenate(c) for c in (docs, places, *hashes))
+                first = _first_of_each(a, b)
+                own = first == np.arange(len(first))
+                listed = own | (doc != doc[first]) | (place != place[first])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(a[listed], mask=~own[listed]), pa.array(b[listed], mask=~own[listed]), pa.array(doc[listed]),
+                     pa.array(place[listed].astype(np.int32))], names=["a", "b", "doc_id", "place"])
     return run
 
 
@@ -153,12 +176,6 @@ def _remove(window: int):
     return run
 
 
-def _join_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    """Join ``(doc_id, places)``, sent to every executor only if all places together are few."""
-    total = places.agg(F.sum(F.size("places") + 2)).first()[0] or 0
-    return docs.join(F.broadcast(places) if total <= BROADCAST_PLACES else places, "doc_id", how)
-
-
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """``(doc_id, n_words, n_removed, kept_text)``: each text without its repeated words, joined by one blank."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
@@ -167,18 +184,21 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
             .where("first != last"))
     copies = staged(join_small(known.select("doc_id", F.sha2("text", 256).alias("digest")), staged(same, "same-texts"), "digest")
                     .where("doc_id != first").select("doc_id").distinct(), "copies")
-    known = join_small(known, copies, "doc_id", "left_anti")
+    known = join_small(known, copies, "doc_id", "left_anti", COPIES_SENT)
     phrases = staged(known.mapInArrow(_list_phrases(window), "phrase bigint, doc_id bigint, place int"), "phrases")
     recurring = staged(phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("phrase"), "recurring")
-    marked = staged(join_small(phrases, recurring, "phrase").groupBy("doc_id").agg(F.collect_set("place").alias("places")), "marked")
-    windows = staged(_join_places(known, marked, "inner").select("doc_id", "text", "places").mapInArrow(
+    marked = staged(phrases.join(recurring.hint("merge"), "phrase").groupBy("doc_id").agg(
+        F.collect_set("place").alias("places")), "marked")
+    windows = staged(known.join(marked.hint("merge"), "doc_id").select("doc_id", "text", "places").mapInArrow(
         _list_windows(window), "a bigint, b bigint, doc_id bigint, place int"), "windows")
-    earliest = staged(windows.groupBy("a", "b").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-                      .where("n > 1").drop("n"), "earliest")
-    later = join_small(windows, earliest, ["a", "b"]).where(F.struct("doc_id", "place") != F.col("first"))
-    removed = staged(later.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "removed")
-    again = join_small(texts, copies.withColumn("copy", F.lit(True)), "doc_id", "left")
-    return _join_places(again, removed, "left").select("doc_id", "text", "places", F.coalesce("copy", F.lit(False))).mapInArrow(
+    place = F.struct("doc_id", "place")
+    compared = windows.where("a IS NOT NULL").withColumn("first", F.min(place).over(Window.partitionBy("a", "b")))
+    later = compared.where(place != F.col("first")).select("doc_id", "place").unionByName(
+        windows.where("a IS NULL").select("doc_id", "place"))
+    removed = later.groupBy("doc_id").agg(F.collect_set("place").alias("places")).withColumn("copy", F.lit(False))
+    changes = staged(removed.unionByName(copies.select("doc_id", F.array().cast("array<int>").alias("places"), F.lit(True).alias("copy"))),
+                     "changes")
+    return texts.join(changes.hint("merge"), "doc_id", "left").select("doc_id", "text", "places", F.coalesce("copy", F.lit(False))).mapInArrow(
         _remove(window), "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
 
 

@@ -12,7 +12,7 @@ neighbouring places. An empty table gives an empty result. Columns other than
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomledger.functions.staging import in_global_order
@@ -22,13 +22,18 @@ from loomledger.tables import read_table
 RECORD_BYTES = 16
 
 
+def shard_at(before: Column, size: Column, total: Column, shards: int) -> Column:
+    """The shard, from 0, that holds the middle byte of a record with ``before`` of ``total`` bytes before it."""
+    wide = "decimal(38,0)"
+    return F.call_function("div", (before.cast(wide) * 2 + size) * shards, total.cast(wide) * 2).cast("int")
+
+
 def byte_shards(docs: DataFrame, shards: int) -> DataFrame:
     """``(doc_id, size, text_crc32, shard, slot)``; ``slot`` is the place in the shard from 0."""
     sizes = docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + RECORD_BYTES).cast("bigint").alias("size"),
                         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
     placed = in_global_order(sizes, ["doc_id", "text_crc32", "size"], "size", "shards")
-    middle = F.col("before").cast("decimal(38,0)") * 2 + F.col("size")
-    cut = placed.withColumn("shard", F.floor(middle * shards / (F.col("grand_total") * 2)).cast("int"))
+    cut = placed.withColumn("shard", shard_at(F.col("before"), F.col("size"), F.col("grand_total"), shards))
     first = cut.groupBy("shard").agg(F.min("position").alias("_first"))
     return (cut.join(F.broadcast(first), "shard")
             .select("doc_id", "size", "text_crc32", "shard", (F.col("position") - F.col("_first")).alias("slot")))

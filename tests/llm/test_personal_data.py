@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from loomledger.llm import personal_data
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -55,6 +57,23 @@ def test_copies_count_once_and_signatures_count_in_every_text(spark):
     texts = [f"plan {chr(97 + i) * 4} Zorblatt writes from zed@mail.example.com" for i in range(6)]
     texts += texts[:1] * 10 + [f"plan {chr(97 + i) * 5} {far} Quibbly Works, q@mail.example.com" for i in range(6)]
     texts += [f"Dremmel {far} {chr(97 + i) * 6} {far} d@mail.example.com" for i in range(6)]
-    texts += [f"plan some more works writes from {i}" for i in range(200)]
+    texts += [f"plan some more of it works writes from {i}" for i in range(200)]
     found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
     assert {s.value.lower() for r in found.collect() for s in r.found if s.kind == "term"} == {"zorblatt", "quibbly", "dremmel"}
+
+
+def test_short_words_disclose_too(spark):
+    rows = [(i, f"{chr(97 + i) * 4} Ng writes from ng.office@mail.example.com") for i in range(6)] + [(9, "Ask Ng about it")]
+    rows += [(20 + i, f"everyone writes from note {i}") for i in range(200)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).where("doc_id = 9").first()
+    assert [(s.kind, s.start, s.end) for s in found.found] == [("term", 4, 6)]
+
+
+def test_long_logs_keep_every_address(spark):
+    lines = 20_000
+    text = "".join(f"from 10.{i % 256}.0.1 é\n" for i in range(lines))
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    row = docs.withColumn("found", personal_data.protected_values(F.col("text"))).select(
+        "found", personal_data.sanitise(F.col("text"), F.col("found")).alias("clean")).first()
+    assert len(row.found) == lines and row.clean == "from [IP] é\n" * lines
+    assert all(text[s.start:s.end] == s.value for s in row.found[::997])

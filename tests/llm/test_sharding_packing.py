@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loomledger.llm import packing, sharding
@@ -35,6 +36,14 @@ def test_shards_are_contiguous_and_even(docs):
         assert abs(sum(r.size for r in rows if r.shard == shard) - whole / 3) <= max(r.size for r in rows)
 
 
+def test_shard_numbers_are_exact_for_large_totals(spark):
+    total = 10 ** 14
+    rows = spark.createDataFrame([(total - 16, 16), (total - 1016, 1016), (0, 16), (total // 2 - 9, 16), (total // 2 - 7, 16)],
+                                 "before bigint, size bigint")
+    found = [r[0] for r in rows.select(sharding.shard_at(rows.before, rows["size"], F.lit(total), 40)).collect()]
+    assert found == [39, 39, 0, 19, 20]
+
+
 def test_packing_keeps_every_token_once(docs):
     direct = Tokenizer.from_file(tokenizer_path())
     found, held = defaultdict(dict), defaultdict(list)
