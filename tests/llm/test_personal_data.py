@@ -73,7 +73,7 @@ def test_long_logs_keep_every_address(spark):
     lines = 20_000
     text = "".join(f"from 10.{i % 256}.0.1 é\n" for i in range(lines))
     docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
-    row = docs.withColumn("found", personal_data.protected_values(F.col("text"))).select(
+    row = docs.repartition(2).withColumn("found", personal_data.protected_values(F.col("text"))).select(
         "found", personal_data.sanitise(F.col("text"), F.col("found")).alias("clean")).first()
     assert len(row.found) == lines and row.clean == "from [IP] é\n" * lines
     assert all(text[s.start:s.end] == s.value for s in row.found[::997])
