@@ -69,8 +69,8 @@ def _deductions(files: DataFrame, tabs: DataFrame) -> DataFrame:
     return _logged(first, "add", "CSV_DEDUCTION", "import_batch", F.col("ord.number"), F.concat(F.lit("Order "), F.col("order_id")))
 
 
-def stock_movements(events: DataFrame, blanks: DataFrame, files: DataFrame, tabs: DataFrame) -> DataFrame:
-    """All movements, numbered from 1 in time order, with the blank's balance after each.
+def timed_movements(events: DataFrame, blanks: DataFrame, files: DataFrame, tabs: DataFrame) -> DataFrame:
+    """All movements, numbered from 1 in time order, with their time and the blank's balance after each.
 
     ``files`` and ``tabs`` are demand rows matched to blanks (``blank_id`` NULL
     if unmatched). New blanks have no id yet, so their first stock is logged by
@@ -89,7 +89,13 @@ def stock_movements(events: DataFrame, blanks: DataFrame, files: DataFrame, tabs
         F.col("initial_qty").alias("balance_after"), F.lit(None).cast("string").alias("reference_type"),
         F.lit(None).cast("bigint").alias("reference_id"), F.lit("Initial stock entry").alias("notes"))
     placed = in_global_order(known.unionByName(created).withColumn("one", F.lit(1)), ["ord"], "one", "movements")
-    return placed.select((F.col("position") + 1).alias("movement_id"), *columns[1:], F.to_date("ord.at").alias("movement_date"))
+    return placed.select((F.col("position") + 1).alias("movement_id"), *columns[1:], F.col("ord.at").alias("moved_at"))
+
+
+def stock_movements(events: DataFrame, blanks: DataFrame, files: DataFrame, tabs: DataFrame) -> DataFrame:
+    """:func:`timed_movements` with the day of each movement instead of its time."""
+    moves = timed_movements(events, blanks, files, tabs)
+    return moves.withColumn("moved_at", F.to_date("moved_at")).withColumnRenamed("moved_at", "movement_date")
 
 
 def stock_after_movements(blanks: DataFrame, movements: DataFrame) -> DataFrame:

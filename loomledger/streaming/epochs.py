@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomledger.functions.files import names_in
 
 MERGE_EVERY = 10
 
@@ -25,18 +26,11 @@ def write_epoch(df: DataFrame, state_dir: str, table: str, epoch_id: int) -> Non
     df.write.mode("overwrite").parquet(f"{table_dir(state_dir, table)}/epoch={epoch_id}")
 
 
-def _entries(spark: SparkSession, path: str) -> list[str]:
-    """Names in the folder ``path``; none if it doesn't exist."""
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
-
-
 def read_state(spark: SparkSession, state_dir: str, table: str, schema: str,
                before_epoch: int | None = None) -> DataFrame:
     """All partitions of a state table (only epochs before ``before_epoch`` if given)."""
     path = table_dir(state_dir, table)
-    if not _entries(spark, path):
+    if not names_in(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(path)
     if before_epoch is not None:
@@ -50,9 +44,9 @@ def read_parts(spark: SparkSession, state_dir: str, table: str, before_epoch: in
     if before_epoch is not None:
         parts = parts.filter(F.col("epoch") < before_epoch)
     merged = table_dir(state_dir, f"{table}_merged")
-    ends = sorted((int(name.split("=")[1]) for name in _entries(spark, merged)), reverse=True)
+    ends = sorted((int(name.split("=")[1]) for name in names_in(spark, merged)), reverse=True)
     for end in ends:
-        if (before_epoch is None or end < before_epoch) and "_SUCCESS" in _entries(spark, f"{merged}/end={end}"):
+        if (before_epoch is None or end < before_epoch) and "_SUCCESS" in names_in(spark, f"{merged}/end={end}"):
             later = parts.filter(F.col("epoch") > end).drop("epoch")
             return spark.read.parquet(f"{merged}/end={end}").unionByName(later)
     return parts.drop("epoch")
