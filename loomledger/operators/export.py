@@ -63,6 +63,11 @@ def export_order(df: DataFrame) -> DataFrame:
             .drop("_o_created", "_o_store", "_o_order", "_o_line"))
 
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write ordered export rows as CSV parts under ``path``; their names follow the order."""
+    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
 def write_pick_list(df: DataFrame, path: str) -> None:
-    """Write the export as CSV parts in file order under ``path``."""
-    export_order(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write :func:`pick_list` rows as CSV parts in file order under ``path``."""
+    write_csv(export_order(df), path)

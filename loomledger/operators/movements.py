@@ -106,14 +106,8 @@ def stock_after_movements(blanks: DataFrame, movements: DataFrame) -> DataFrame:
         F.col("last").isNull(), F.col("current_stock")).otherwise(F.col("last.balance_after"))).select(blanks.columns)
 
 
-def restock_status_changes(updates: DataFrame, events: DataFrame, blanks: DataFrame) -> DataFrame:
-    """Each operators' update of a restock order, whether it applied, and the status before and after it.
-
-    An order is in production once posted and received after each receipt.
-    Updates to an order not yet posted, or to another status than ``in_transit``
-    and ``cancelled``, change nothing.
-    """
-    posted = first_postings(events, blanks).select("restock_id", "posted")
+def _status_steps(updates: DataFrame, events: DataFrame, posted: DataFrame) -> DataFrame:
+    """Receipts and operators' updates of restock orders, whether the order was ``known`` by then and the step ``applied``."""
     receipts = events.where("event_type = 'receipt'").select(
         "restock_id", F.struct(F.col("event_at").alias("at"), F.lit(0).alias("source"), F.col("seq").alias("number")).alias("ord"),
         F.lit("received").alias("status"), F.struct("event_at", "seq").alias("time"))
@@ -123,10 +117,34 @@ def restock_status_changes(updates: DataFrame, events: DataFrame, blanks: DataFr
     steps = receipts.unionByName(changes).join(posted, "restock_id", "left")
     known = F.coalesce(F.col("posted") < F.col("time"), F.lit(False))
     applied = known & F.coalesce((F.col("ord.source") == 0) | F.col("status").isin("in_transit", "cancelled"), F.lit(False))
+    return steps.withColumn("known", known).withColumn("applied", applied)
+
+
+def restock_status_changes(updates: DataFrame, events: DataFrame, blanks: DataFrame) -> DataFrame:
+    """Each operators' update of a restock order, whether it applied, and the status before and after it.
+
+    An order is in production once posted and received after each receipt.
+    Updates to an order not yet posted, or to another status than ``in_transit``
+    and ``cancelled``, change nothing.
+    """
+    judged = _status_steps(updates, events, first_postings(events, blanks).select("restock_id", "posted"))
     earlier = Window.partitionBy("restock_id").orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
-    judged = steps.withColumn("known", known).withColumn("applied", applied)
     before = F.last(F.when(F.col("applied"), F.col("status")), ignorenulls=True).over(earlier)
     old = F.when(F.col("known"), F.coalesce(before, F.lit("in_production")))
     return judged.withColumn("old_status", old).where("ord.source = 1").select(
         F.col("ord.number").alias("update_id"), "restock_id", "status", "applied", "old_status",
         F.when(F.col("applied"), F.col("status")).otherwise(F.col("old_status")).alias("new_status"))
+
+
+def restock_statuses(updates: DataFrame, events: DataFrame, blanks: DataFrame) -> DataFrame:
+    """``(restock_id, status)`` of every posted restock order after all receipts and updates."""
+    posted = first_postings(events, blanks).select("restock_id", "posted")
+    last = (_status_steps(updates, events, posted).where("applied").groupBy("restock_id")
+            .agg(F.max_by("status", "ord").alias("status")))
+    return posted.join(last, "restock_id", "left").select("restock_id", F.coalesce("status", F.lit("in_production")).alias("status"))
+
+
+def rejected_updates(changes: DataFrame) -> DataFrame:
+    """Updates among :func:`restock_status_changes` that changed nothing, each with its reason."""
+    reason = F.when(F.col("old_status").isNull(), "no such order was posted yet").otherwise("unknown status")
+    return changes.where(~F.col("applied")).select("update_id", "restock_id", "status", reason.alias("reason"))

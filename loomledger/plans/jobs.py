@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from loomledger.functions.staging import staged
 from loomledger.operators import catalog as catalog_ops
-from loomledger.operators import catalog_updates, ledger, movements, order_actions, stock_sheet_sync, sync_log, triage
+from loomledger.operators import catalog_updates, export, ledger, movements, order_actions, stock_sheet_sync, sync_log, triage
 from loomledger.operators import order_reports as reports
 from loomledger.operators import orders as order_ops
 from loomledger.operators.demand import DemandImport
 from loomledger.operators.sheet_import import SheetImport
-from loomledger.plans import stock
+from loomledger.plans import orders, stock
 from loomledger.session import checkpoint_root
 from loomledger.sources import catalog_csv, order_feed
 from loomledger.sources.demand_sheets import parse_demand_sheets
@@ -157,6 +157,26 @@ def run_stock_ledger(spark: SparkSession, folder: str, out_dir: str | None = Non
     return _write(tables, out_dir, dry_run)
 
 
+def run_restock_updates(spark: SparkSession, folder: str, out_dir: str | None = None,
+                        dry_run: bool = False) -> dict[str, DataFrame]:
+    """Operators' restock updates: every change, each order's resulting status, and rejected updates with a reason."""
+    t = Tables(spark, folder)
+    changes = movements.restock_status_changes(t.restock_updates, t.inventory_events, t.blanks)
+    tables = {
+        "restock_changes": changes,
+        "restock_status": movements.restock_statuses(t.restock_updates, t.inventory_events, t.blanks),
+        "rejected_restock_updates": movements.rejected_updates(changes),
+    }
+    return _write(tables, out_dir, dry_run)
+
+
+def run_pick_list(spark: SparkSession, folder: str, out_dir: str, **filters) -> str:
+    """Write the packing list as CSV files in order of their names; returns their folder. ``filters`` are the order list's."""
+    path = f"{out_dir.rstrip('/')}/pick_list"
+    export.write_csv(orders.export_pick_list(spark, folder, **filters), path)
+    return path
+
+
 def run_catalog_import(spark: SparkSession, folder: str, out_dir: str | None = None,
                        dry_run: bool = False) -> dict[str, DataFrame]:
     """Bulk catalog files: the new catalog, the mapping table and every rejected row."""

@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomledger.operators import buyer_groups, ledger, sketches
+from loomledger.operators import buyer_groups, ledger, sketches, stock_sheet_sync
 from loomledger.operators import demand as demand_ops
 from loomledger.operators import orders as order_ops
+from loomledger.operators.movements import PULL_HOUR
 from loomledger.operators.order_reports import top_ranked
+from loomledger.operators.sheet_import import SheetImport
 from loomledger.sources import order_feed
 from loomledger.tables import Tables
 
 
+def _imports(t: Tables) -> DataFrame:
+    """Every recorded import: uploaded files, pulled demand tabs (at 09:00 of their day) and stock sheets."""
+    uploads = demand_ops.DemandImport(t.csv_uploads, t.sku_mappings, t.blanks, t.keyword_rules).batches()
+    pulls = SheetImport(t.demand_sheet_cells, t.sku_mappings, t.blanks, t.keyword_rules).summary().where("tab != 'ALL'")
+    at_nine = F.col("pulled_on").cast("timestamp_ntz") + F.expr(PULL_HOUR)
+    columns = lambda kind, batch: [F.lit(kind).alias("kind"), batch.cast("bigint").alias("batch_id"), "file_name",
+                                   F.col("order_count").cast("int").alias("order_count"), "imported_at"]
+    none = F.lit(None)
+    return (uploads.select(*columns(0, F.col("batch_id")))
+            .unionByName(pulls.withColumn("imported_at", at_nine).select(*columns(1, none)))
+            .unionByName(stock_sheet_sync.sheet_batches(t.stock_sheet_cells).select(*columns(2, none))))
+
+
 def recent_runs(spark: SparkSession, folder: str, k: int = 30) -> DataFrame:
-    """The newest demand imports with the latest import time and latest sync run."""
+    """The newest imports of any kind with the latest import time and latest sync run."""
     t = Tables(spark, folder)
-    batches = demand_ops.DemandImport(t.csv_uploads, t.sku_mappings, t.blanks, t.keyword_rules).batches()
     runs = t.order_payloads.groupBy("run_id").agg(F.min("fetched_at").alias("started_at"))
     latest_run = runs.agg(F.max_by("run_id", F.struct("started_at", "run_id"))).scalar()
-    latest_import = batches.agg(F.max("imported_at")).scalar()
-    order = [F.col("imported_at").desc(), F.col("batch_id").desc()]
-    top = top_ranked(batches, order, 1, k)
+    order = [F.col("imported_at").desc(), F.col("kind"), F.col("batch_id").desc(), F.col("file_name")]
+    top = top_ranked(_imports(t), order, 1, k)
     return top.select("rank", "batch_id", "file_name", "imported_at", "order_count",
-                      latest_import.alias("latest_import"), latest_run.alias("latest_run_id"))
+                      F.max("imported_at").over(Window.partitionBy()).alias("latest_import"), latest_run.alias("latest_run_id"))
 
 
 def ledger_balance_check(spark: SparkSession, folder: str) -> DataFrame:
