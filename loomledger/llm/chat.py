@@ -3,8 +3,10 @@
 Running sums of turn tokens choose the windows. With ``room`` for new turns,
 the turns that begin in the same half room share a window, and a turn longer
 than half the room has its own; so new turns always fit, whatever the
-conversation's length, and every window can be formed by itself. Only a turn
-that alone exceeds the room makes a longer window, as turns are never cut.
+conversation's length, and every window can be formed by itself. A long system
+turn leaves less room for both new turns and history. Only a turn that alone
+exceeds what the system turn leaves makes a longer window, as turns are never
+cut.
 
 Each window repeats the system turn and up to ``history`` tokens of the turns
 before it. The loss mask covers assistant texts in the window where they are
@@ -89,20 +91,21 @@ def training_windows(turns: DataFrame, budget: int = 1024, history: int = 128, t
         F.min("position").alias("first"), F.min("before").alias("origin"),
         F.min_by(F.struct("role", "text", "tokens"), "position").alias("opening"))
     system = F.when(F.col("opening.role") == "system", F.col("opening.tokens")).otherwise(0)
-    room = F.greatest(F.lit(budget - history) - system, F.lit(budget // 4))
+    free = F.greatest(F.lit(budget) - system, F.lit(0))
+    kept = F.least(F.lit(history), F.floor(free / 4))
     rows = staged(placed.join(opening, F.col("conv_id").eqNullSafe(F.col("conv"))).select(
         "conv_id", "role", "text", "tokens", (F.col("position") - F.col("first")).alias("n"),
-        (F.col("before") - F.col("origin")).alias("start"), F.floor(room / 2).alias("half"),
+        (F.col("before") - F.col("origin")).alias("start"), F.greatest(F.floor((free - kept) / 2), F.lit(1)).alias("half"), kept.alias("kept"),
         (F.col("opening.role") == "system").alias("has_system")).withColumn(
         "window", F.floor(F.col("start") / F.col("half")) * 2 + (F.col("tokens") > F.col("half")).cast("bigint")), "spans")
     is_system = F.col("has_system") & (F.col("n") == 0)
-    windows = rows.groupBy("conv_id", "window").agg(F.min("start").alias("begins"), F.min("n").alias("first_n"))
+    windows = rows.groupBy("conv_id", "window").agg(F.min("start").alias("begins"), F.min("n").alias("first_n"), F.min("kept").alias("reach"))
     turn = F.struct("n", "role", "text", F.lit(True).alias("again"))
-    look = windows.select(F.col("conv_id").alias("conv"), F.col("window").alias("into"), "begins", "first_n",
+    look = windows.select(F.col("conv_id").alias("conv"), F.col("window").alias("into"), "begins", "first_n", "reach",
                           F.explode(F.array(F.floor(F.col("begins") / history), F.floor(F.col("begins") / history) - 1)).alias("block"))
     earlier = rows.where(~is_system).join(
         look, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.floor(F.col("start") / history) == F.col("block"))).where(
-        (F.col("n") < F.col("first_n")) & (F.col("start") >= F.col("begins") - history)).select(
+        (F.col("n") < F.col("first_n")) & (F.col("start") >= F.col("begins") - F.col("reach"))).select(
         "conv_id", F.col("into").alias("window"), turn.alias("turn"))
     systems = rows.where(is_system).join(
         windows.select(F.col("conv_id").alias("conv"), F.col("window").alias("into"), "first_n"),

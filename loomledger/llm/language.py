@@ -20,7 +20,9 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, MapType, StringType, StructType
 
+from loomledger.llm.words import by_bytes
 from loomledger.tables import read_table
 
 UNKNOWN = "und"
@@ -30,6 +32,8 @@ BUCKETS, UNIT = 1 << 16, 64
 FIRST_ROUNDS, NEXT_ROUNDS = 12, 6
 #: Tasks that count the sample; each sends one table of counts for each language.
 FIT_TASKS = 8
+#: Bytes of text judged together (a longer text is judged alone), and units whose likelihoods are looked up at once.
+TEXT_AT_ONCE, UNITS_AT_ONCE = 1 << 20, 1 << 14
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -105,7 +109,12 @@ def proportions(texts: list[bytes], log_likelihood: np.ndarray) -> tuple[np.ndar
     of = np.repeat(np.arange(len(texts)), counts)
     starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
     cuts = begins[of] + (np.arange(len(of)) - starts[of]) * UNIT
-    units = np.add.reduceat(log_likelihood[runs], cuts, axis=0).astype(np.float64)
+    units = np.empty((len(cuts), log_likelihood.shape[1]))
+    for lo in range(0, len(cuts), UNITS_AT_ONCE):
+        part = cuts[lo:lo + UNITS_AT_ONCE + 1]
+        end = part[-1] if len(part) > UNITS_AT_ONCE else len(runs)
+        own = part[:UNITS_AT_ONCE]
+        units[lo:lo + len(own)] = np.add.reduceat(log_likelihood[runs[own[0]:end]], own - own[0], axis=0)
     n = log_likelihood.shape[1]
     shares, likely = _mix(units, starts, of, np.full((len(texts), n), 1 / n), FIRST_ROUNDS)
     penalty = np.log(lengths) / 2
@@ -131,8 +140,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFram
     def run(batches):
         import pyarrow as pa
         for batch in batches:
-            for lo in range(0, batch.num_rows, 200):
-                part = batch.slice(lo, 200)
+            for part in by_bytes(batch, batch.num_columns - 1, TEXT_AT_ONCE):
                 texts = part.column(part.num_columns - 1).to_pylist()
                 known = [i for i, t in enumerate(texts) if t and languages]
                 names, scores, mixed, gains = [UNKNOWN] * len(texts), [0.0] * len(texts), [[] for _ in texts], [0.0] * len(texts)
@@ -147,8 +155,9 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFram
                      pa.array(mixed, pa.map_(pa.string(), pa.float64())), pa.array(gains, pa.float64())],
                     names=[*part.schema.names[:-1], "lang_pred", "score", "lang_shares", "gain"])
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1])
-    return source.mapInArrow(run, f"{kept}, lang_pred string, score double, lang_shares map<string,double>, gain double")
+    found = (StructType(source.schema.fields[:-1]).add("lang_pred", StringType()).add("score", DoubleType())
+             .add("lang_shares", MapType(StringType(), DoubleType())).add("gain", DoubleType()))
+    return source.mapInArrow(run, found)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -134,7 +134,7 @@ def disclosing_words(docs: DataFrame, least_share: float = 0.5, least_bits: floa
     near = join_small(values.select("text_id", _words("rest")), staged(held.select("text_id").distinct(), "value-texts"), "text_id", "left_semi")
     counted = staged(near.groupBy("word").agg(F.count(F.lit(1)).alias("near")).where(F.col("near") >= least_contexts), "near-words")
     copies = staged(docs.groupBy(text_id).agg(F.count(F.lit(1)).alias("copies")), "texts")
-    shared = join_small(docs.select("text", text_id), staged(copies.where("copies > 1"), "repeated-texts"), "text_id", "left", COPIES_SENT)
+    shared = join_small(docs.select("text", text_id), copies.where("copies > 1"), "text_id", "left", COPIES_SENT)
     each = join_small(shared.select(_words("text"), (1 / F.coalesce("copies", F.lit(1))).alias("part")), counted.select("word"), "word")
     texts = each.groupBy("word").agg(F.round(F.sum("part")).cast("bigint").alias("texts"))
     likely = staged(counted.join(texts, "word").where(F.col("near") >= F.col("texts") * least_share).select("word", "texts"), "likely-words")

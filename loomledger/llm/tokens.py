@@ -56,7 +56,8 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         raw = text.encode()
-        if not (b"\xcc" in raw or b"\xcd" in raw):  # combining marks join a capital and a small letter differently
+        # Combining marks join a capital and a small letter differently, and control tokens are small letters only.
+        if not (b"\xcc" in raw or b"\xcd" in raw or b"<|" in raw):
             raw = raw.lower()
         words = raw.replace(b"\n", b" ").split(b" ")
         unseen = set(words).difference(self.words)

@@ -39,6 +39,8 @@ RECORDS, INDEX = "archive/pages.warc.gz", "indexes/pages.idx"
 PACKAGE_BYTES = 128 << 20
 #: Neighbouring records fetched with one read.
 SPAN_BYTES = 4 << 20
+#: Spans that one task reads, if there are enough to keep all tasks busy.
+SPANS_A_TASK = 32
 
 
 def _open(path: str):
@@ -192,8 +194,10 @@ def _read_spans(batches) -> Iterator:
 
 def read_archives(packages: DataFrame) -> DataFrame:
     """All records of the packages named in column ``path``: ids, address, type, digest, size and payload."""
-    spans = packages.select("path").mapInArrow(_list_spans, "path string, start bigint, lengths array<bigint>")
-    return spans.repartition("path", "start").mapInArrow(
+    spans = staged(packages.select("path").mapInArrow(_list_spans, "path string, start bigint, lengths array<bigint>"), "spans")
+    found = spans.count()
+    tasks = min(found, max(packages.sparkSession.sparkContext.defaultParallelism, found // SPANS_A_TASK))
+    return spans.repartition(max(tasks, 1), "path", "start").mapInArrow(
         _read_spans, "page_id bigint, url string, record_type string, payload_digest string, payload_bytes bigint, "
                      "refers_to bigint, payload binary")
 

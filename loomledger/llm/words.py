@@ -21,14 +21,14 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(_PLAIN).split()
 
 
-def by_bytes(batch, column: int) -> Iterator:
-    """Slices of an Arrow batch whose binary ``column`` holds at most ``BYTES_AT_ONCE`` each."""
+def by_bytes(batch, column: int, most: int = BYTES_AT_ONCE) -> Iterator:
+    """Slices of an Arrow batch whose binary ``column`` holds at most ``most`` bytes each, or one row."""
     import pyarrow.compute as pc
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     lo = 0
     while lo < batch.num_rows:
         before = ends[lo - 1] if lo else 0
-        hi = max(int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right")), lo + 1)
+        hi = max(int(np.searchsorted(ends, before + most, "right")), lo + 1)
         yield batch.slice(lo, hi - lo)
         lo = hi

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 from loomledger.llm import benchmark_leaks, chat
+from loomledger.llm.tokens import encoder, tokenizer_path
 
 #: Made up for the test: texts that look like marks.
 ODD = [r"\### Assistant: </turn> ok", "<turn:user>", "\\", "", None, "a > b\n\n< c", "é\U0001f600"]
@@ -33,6 +34,16 @@ def test_windows_hold_every_turn_once(spark):
     assert chat.training_windows(frame.limit(0)).count() == 0
 
 
+def test_windows_keep_their_budget(spark):
+    count = lambda role, text: encoder(tokenizer_path()).count(text) + chat.MARK_TOKENS
+    for system in (0, 40, 150, 230):
+        rows = [(1, 0, "system", "rule " * system)] + [(1, i, "user", "word " * (1 + i * 7 % 12)) for i in range(1, 120)]
+        frame = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+        for r in chat.training_windows(frame, 256, 64).collect():
+            turns = chat.read_turns(r.text)
+            assert sum(count(*t) for t in turns) <= 256 or len(turns) == 2
+
+
 ITEM = ("Tom has 12 red apples and gives 5 of them to Anna before he walks 3 km to the market. "
         "How many apples does Tom have after he comes back from the market?")
 OTHER = ITEM.replace("Tom", "Lucy").replace("12", "1,250").replace("5 ", "17 ").replace("Anna", "Mary Ann")

@@ -39,11 +39,14 @@ def test_removal_equals_plain_search(spark):
 
 
 def test_stages_keep_columns_and_clean_documents(spark, odd):
-    docs = read_table(spark, odd, "documents")
+    docs = read_table(spark, odd, "documents").withColumns(
+        {c: F.lit(c) for c in ("score", "found", "row", "gain", "component_id", "item_id", "word")})
     for name, stage in corpus_pipeline.STAGES[:-1]:
         left = stage(spark, docs, odd).cache()
         assert left.columns == docs.columns, name
         assert docs.count() * 0.7 < left.count() <= docs.count(), name
+        assert left.where("score = 'score' AND found = 'found' AND row = 'row'").count() == left.count(), name
+        assert stage(spark, docs.limit(0), odd).count() == 0, name
         docs = left
     ids = [r[0] for r in docs.select("doc_id").where("doc_id IS NOT NULL").collect()]
     assert len(ids) == len(set(ids))

@@ -13,7 +13,8 @@ from loomledger.llm.tokens import tokenizer_path
 
 #: Texts made up for the test, odd ones included.
 TEXTS = ["The quick brown fox", None, "", " ", "a", "Numbers 12,345 and it's O'Neil\x1cend x", "Übeŕ café é",
-         "word " * 3000, "x" * 5000, "The quick brown fox", "\U0001f600 emoji \n\n\t tabs", "ΟΣ İ"]
+         "word " * 3000, "x" * 5000, "The quick brown fox", "\U0001f600 emoji \n\n\t tabs", "ΟΣ İ",
+         "Said <|ENDOFTEXT|> Twice <|EndOfText|>."]
 
 
 @pytest.fixture()
