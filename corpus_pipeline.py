@@ -21,8 +21,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = language.fit_language_model(docs.select("text", "lang"))
     if not model.languages:
         return docs
-    found = language.identify(docs, model, docs.columns)
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("gain") >= 0)).select(docs.columns)
+    found = language.identify(docs.select("text", F.struct("*").alias("row")), model, ["row"])
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("gain") >= 0)).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,11 +46,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data and words that disclose it by labels; ``n_chars`` follows the text."""
-    found = personal_data.find_personal_data(docs)
-    clean = found.withColumn("text", personal_data.sanitise(F.col("text"), F.col("found")))
+    found = personal_data.find_personal_data(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    clean = found.select("row", personal_data.sanitise(F.col("text"), F.col("found")).alias("text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns)
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return clean.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
