@@ -2,15 +2,17 @@
 
 A text is cut into paragraphs at line ends, and paragraphs into runs of words
 that end where a word's checksum says so, so an edit changes only the runs it
-touches. Each run is a leaf; a paragraph's hash covers its leaves, a section's
-hash its paragraphs (a section ends at a blank line or at a paragraph whose hash
-says so), and the root the whole text.
-
-The fingerprint is ``root/sections``: sections are joined by ``|``, paragraphs
-by ``;``, leaves are eight hex digits each. Equal texts have equal
-fingerprints. Two fingerprints with different roots are compared branch by
-branch: their likeness is the share of equal leaves, and
-:func:`differing_leaves` names the branches where they differ.
+touches. Sections end at a blank line or at a paragraph whose hash says so.
+Each run is a leaf with its own hash; a paragraph's hash covers the hashes of
+its leaves, a section's those of its paragraphs, and the root those of all
+sections.
+
+The fingerprint writes the tree as ``root/section|section...``, a section as
+``hash:paragraph;paragraph...`` and a paragraph as its hash and leaves, in hex:
+32 digits for the root, 16 for sections and paragraphs, 8 for leaves. Equal
+texts have equal fingerprints. Two trees are compared from the root down and
+only branches whose hashes differ are opened: :func:`likeness` is the share of
+equal leaves, and :func:`differing_leaves` names the paragraphs that differ.
 
 A null text is an empty one, with no leaves; two such texts have likeness 1.
 Repeated rows have equal fingerprints. An empty table gives an empty result.
@@ -24,69 +26,107 @@ from zlib import crc32
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
+from xxhash import xxh128_digest
 
-#: A run ends at a word whose checksum is divisible by this, a section at such a paragraph.
+#: A run ends at a word whose checksum is divisible by this, a section at a paragraph whose hash is.
 RUN_WORDS, SECTION_PARAGRAPHS = 4, 8
+#: Hex digits of an inner hash and of a leaf in the fingerprint.
+INNER, LEAF = 16, 8
 
 
-def _leaves(paragraph: bytes) -> list[str]:
+def _leaves(paragraph: bytes) -> list[bytes]:
+    """Hashes of the runs of words, which together are the whole paragraph."""
     leaves, first, at = [], 0, 0
     for word in paragraph.split(b" "):
         at += len(word) + 1
         if word and crc32(word) % RUN_WORDS == 0:
-            leaves.append(f"{crc32(paragraph[first:at]):08x}")
+            leaves.append(xxh128_digest(paragraph[first:at]))
             first = at
     if first < len(paragraph):
-        leaves.append(f"{crc32(paragraph[first:]):08x}")
+        leaves.append(xxh128_digest(paragraph[first:]))
     return leaves
 
 
+def _written(digest: bytes, digits: int) -> str:
+    return digest[:digits // 2].hex()
+
+
 def fingerprint(text: str | None) -> str:
-    """Root and branches of the tree of ``text``."""
-    from xxhash import xxh128_hexdigest
+    """The tree of ``text``."""
     data = (text or "").encode()
-    sections: list[list[str]] = [[]]
+    sections: list[list[tuple[bytes, str]]] = [[]]
     for paragraph in data.split(b"\n") if data else ():
         if not paragraph.strip() and sections[-1]:
             sections.append([])
-        branch = "".join(_leaves(paragraph))
-        sections[-1].append(branch)
-        if crc32(branch.encode()) % SECTION_PARAGRAPHS == 0:
+        leaves = _leaves(paragraph)
+        digest = xxh128_digest(b"".join(leaves))
+        sections[-1].append((digest, _written(digest, INNER) + "".join(_written(leaf, LEAF) for leaf in leaves)))
+        if digest[0] % SECTION_PARAGRAPHS == 0:
             sections.append([])
-    branches = "|".join(";".join(s) for s in sections)
-    return f"{xxh128_hexdigest(xxh128_hexdigest(data) + branches)}/{branches}"
+    digests = [xxh128_digest(b"".join(d for d, _ in section)) for section in sections]
+    branches = (f"{_written(d, INNER)}:{';'.join(p for _, p in section)}" for d, section in zip(digests, sections))
+    return f"{xxh128_digest(b''.join(digests)).hex()}/{'|'.join(branches)}"
+
+
+def _sections(tree: str) -> list[str]:
+    return tree.partition("/")[2].split("|")
+
 
+def _paragraphs(sections: list[str]) -> list[str]:
+    return [p for s in sections for p in s[INNER + 1:].split(";") if p]
 
-def _branches(print_: str) -> list[str]:
-    return [p for s in print_.partition("/")[2].split("|") for p in s.split(";")]
 
+def _leaves_of(paragraphs: list[str]) -> list[str]:
+    return [p[i:i + LEAF] for p in paragraphs for i in range(INNER, len(p), LEAF)]
 
-def _split(branches: list[str]) -> Counter:
-    return Counter(p[i:i + 8] for p in branches for i in range(0, len(p), 8))
+
+def _count(paragraphs: list[str]) -> int:
+    return sum(len(p) - INNER for p in paragraphs) // LEAF
+
+
+def _unequal(a: list[str], b: list[str]) -> tuple[list[str], list[str]]:
+    """Branches of each side whose hash the other side lacks; one equal branch answers for one."""
+    left, right = Counter(x[:INNER] for x in a), Counter(x[:INNER] for x in b)
+    same = left & right
+
+    def rest(branches):
+        open_, spare = [], Counter(same)
+        for branch in branches:
+            if spare[branch[:INNER]]:
+                spare[branch[:INNER]] -= 1
+            else:
+                open_.append(branch)
+        return open_
+    return rest(a), rest(b)
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of equal leaves, from 0 to 1; 1 for equal roots. Paragraphs with equal hashes aren't opened."""
+    """Share of equal leaves, from 0 to 1, of the tree with more leaves; 1 for equal roots."""
     if a.partition("/")[0] == b.partition("/")[0]:
         return 1.0
-    left, right = _branches(a), _branches(b)
-    most = max(sum(map(len, left)), sum(map(len, right))) // 8
-    same = Counter(left) & Counter(right)
-    shared = sum(len(p) // 8 * n for p, n in same.items())
-    rest = [list((Counter(x) - same).elements()) for x in (left, right)]
-    return (shared + (_split(rest[0]) & _split(rest[1])).total()) / most if most else 0.0
+    whole = [_count(_paragraphs(_sections(x))) for x in (a, b)]
+    left, right = _unequal(*[_paragraphs(s) for s in _unequal(_sections(a), _sections(b))])
+    shared = whole[0] - _count(left) + (Counter(_leaves_of(left)) & Counter(_leaves_of(right))).total()
+    return shared / max(whole) if max(whole) else 0.0
 
 
 def differing_leaves(a: str, b: str) -> list[tuple[int, int]]:
     """``(section, paragraph)`` places of ``a`` whose content ``b`` lacks."""
     if a.partition("/")[0] == b.partition("/")[0]:
         return []
-    there = Counter(_branches(b))
+    there = Counter(_sections(b))
+    changed = []
+    for i, section in enumerate(_sections(a)):
+        if there[section]:
+            there[section] -= 1
+        else:
+            changed.append((i, section))
+    known = Counter(_paragraphs(list(there.elements())))
     out = []
-    for i, section in enumerate(a.partition("/")[2].split("|")):
-        for j, paragraph in enumerate(section.split(";")):
-            if there[paragraph]:
-                there[paragraph] -= 1
+    for i, section in changed:
+        for j, paragraph in enumerate(_paragraphs([section])):
+            if known[paragraph]:
+                known[paragraph] -= 1
             else:
                 out.append((i, j))
     return out

@@ -4,6 +4,8 @@ import base64
 import hashlib
 import io
 import zipfile
+from collections import Counter
+from random import Random
 
 from loomledger.llm import fingerprint_tree as tree
 from loomledger.llm import web_archives
@@ -51,6 +53,32 @@ def test_tree_locates_edits():
     assert tree.likeness(a, tree.fingerprint("nothing of it")) == 0
 
 
+def _leaves(print_):
+    return Counter(p[i:i + 8] for s in print_.split("/")[1].split("|") for p in s.split(":")[1].split(";") for i in range(16, len(p), 8))
+
+
+def test_likeness_is_the_share_of_all_leaves():
+    random = Random(5)
+    texts = ["\n".join(" ".join(random.choice("abcdefgh") * random.randint(1, 3) for _ in range(random.randint(0, 12)))
+                       for _ in range(random.randint(0, 12))) for _ in range(60)]
+    texts += ["", " ", "\n", "\n\n", "ü\n\nü", texts[0] + "\n" + texts[1], texts[1] + "\n\n" + texts[0]]
+    prints = [tree.fingerprint(t) for t in texts]
+    for i, a in enumerate(prints):
+        for j, b in enumerate(prints):
+            assert (a == b) == (a[:32] == b[:32]) == (texts[i] == texts[j])
+            left, right = _leaves(a), _leaves(b)
+            most = max(left.total(), right.total())
+            assert tree.likeness(a, b) == (1 if a == b else (left & right).total() / most if most else 0)
+
+
+def test_each_hash_covers_the_level_below():
+    root, _, branches = tree.fingerprint("one two three\nfour\n\nfive six").partition("/")
+    changed_root, _, changed = tree.fingerprint("one two three\nfour\n\nfive seven").partition("/")
+    assert root != changed_root
+    old, new = branches.split("|"), changed.split("|")
+    assert old[0] == new[0] and [a[:16] == b[:16] for a, b in zip(old, new)].count(False) == 1
+
+
 def test_tree_columns(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (3, "a b")], "doc_id bigint, text string")
     found = rows.select(tree.tree_fingerprint("text").alias("f")).select(tree.tree_likeness("f", "f").alias("n")).collect()
