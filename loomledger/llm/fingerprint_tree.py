@@ -25,7 +25,7 @@ from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructType
 from xxhash import xxh128_digest
 
 #: A run ends at a word whose checksum is divisible by this, a section at a paragraph whose hash is.
@@ -140,3 +140,20 @@ def tree_fingerprint(text: pd.Series) -> pd.Series:
 @F.pandas_udf(DoubleType())
 def tree_likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([likeness(x, y) for x, y in zip(a, b)], dtype="float64")
+
+
+VERSIONS = (StructType().add("fingerprint", StringType()).add("version_fingerprint", StringType())
+            .add("near_version", DoubleType()).add("near_other", DoubleType()))
+
+
+@F.pandas_udf(VERSIONS)
+def compare_versions(text: pd.Series, version: pd.Series, other: pd.Series) -> pd.DataFrame:
+    """Fingerprints of a text and of a version of it, and the text's likeness to the version and to another text.
+
+    All in one pass, so no fingerprint travels back to Python to be compared.
+    """
+    rows = []
+    for a, b, c in zip(text, version, other):
+        tree, changed = fingerprint(a), fingerprint(b)
+        rows.append((tree, changed, likeness(tree, changed), likeness(tree, fingerprint(c))))
+    return pd.DataFrame(rows, columns=VERSIONS.names)
