@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loomledger.operators import export
+from loomledger.operators import export, order_history, sales_summaries
 from loomledger.operators import order_actions as actions_ops
 from loomledger.operators import order_reports as reports
 from loomledger.operators import orders as order_ops
 from loomledger.operators import sync_log
+from loomledger.session import checkpoint_root
 from loomledger.sources import order_feed
 from loomledger.tables import Tables
 
@@ -158,6 +160,22 @@ def store_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.store_daily_sales(current_orders(spark, folder))
 
 
+def backlog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's unfulfilled backlog at the end of every sync day."""
+    return order_history.backlog_history(order_feed.typed_counted(order_feed.parse_fetches(Tables(spark, folder).order_payloads)))
+
+
+def rolling_sales(spark: SparkSession, folder: str, summary_dir: str | None = None) -> DataFrame:
+    """7- and 30-day orders, sales and customers for each day, from daily summaries.
+
+    The summaries are written to ``summary_dir``, or to a new folder beside the
+    checkpoints, and answer any other range of days too.
+    """
+    target = summary_dir or f"{checkpoint_root(spark)}/sales-summaries-{uuid.uuid4().hex}"
+    sales_summaries.write_summaries(current_orders(spark, folder), target)
+    return sales_summaries.rolling_sales(spark, target)
+
+
 # ------------------------------------------------------------ sales page
 
 def _scope(spark, folder, date_from, date_to, store):

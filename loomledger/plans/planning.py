@@ -50,6 +50,14 @@ def blanks_for_open_orders(spark: SparkSession, folder: str) -> DataFrame:
                                              t.blanks, t.sku_mappings, t.keyword_rules)
 
 
+def allocate_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock for the lines of open store orders, oldest order first, and the orders that can be printed in full."""
+    t = Tables(spark, folder)
+    counted = order_feed.counted_payloads(t.order_payloads)
+    return print_plan.allocate_stock(orders.order_snapshot(counted), orders.line_items_snapshot(counted),
+                                     t.blanks, t.sku_mappings, t.keyword_rules)
+
+
 def title_garment_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Learned garment for each distinct demand title the keyword rules leave unlabelled."""
     t = Tables(spark, folder)

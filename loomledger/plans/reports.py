@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomledger.operators import buyer_groups, ledger, sketches, stock_sheet_sync
+from loomledger.functions.staging import staged
+from loomledger.operators import buyer_groups, ledger, order_history, sketches, stock_sheet_sync
 from loomledger.operators import demand as demand_ops
 from loomledger.operators import orders as order_ops
 from loomledger.operators.movements import PULL_HOUR
@@ -70,3 +71,10 @@ def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
 def cross_store_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer records linked across stores into buyer groups."""
     return buyer_groups.buyer_groups(_orders(spark, folder))
+
+
+def buyer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many buyers of each month come back to any store in later months."""
+    orders = staged(_orders(spark, folder).select("customer_id", "customer_email", "customer_phone", "created_at", "total_price",
+                                                  "financial_status", "cancelled_at"), "buyer-orders")
+    return order_history.buyer_retention(orders, buyer_groups.buyer_groups(orders))
