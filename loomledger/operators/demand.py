@@ -20,7 +20,7 @@ from loomledger.functions.ordering import running_sum
 from loomledger.functions.staging import join_small, staged
 from loomledger.operators.classify import classify_titles
 from loomledger.operators.matching import resolve_pairs
-from loomledger.sources.demand_csv import demand_uploads, parse_demand_csv
+from loomledger.sources.demand_csv import demand_uploads, listed_orders, parse_demand_csv
 from loomledger.sources.product_pages import latest_image_per_product
 
 
@@ -106,7 +106,8 @@ class DemandImport:
 
     Files are parsed once, repeated ones not at all; the matched rows are
     written to the shared checkpoint folder and every output reads them there.
-    ``rows`` holds every parsed row of the kept files with ``fresh``, and for
+    ``listed`` holds every row of the kept files, cancelled ones too;
+    ``rows`` the others with ``fresh``, and for
     fresh rows the match (``blank_id``, ``tier``, labels). The other outputs
     derive from it. With ``prior`` the files are imported after earlier ones:
     their fingerprints and order ids count as seen and their deductions as
@@ -129,7 +130,8 @@ class DemandImport:
         self.fingerprints = staged(self.fingerprints, "uploads")
         kept = self.fingerprints.filter(~F.col("duplicate"))
         files = join_small(uploads, kept.select("upload_id"), "upload_id", "left_semi")
-        parsed = staged(parse_demand_csv(files), "demand-rows")
+        self.listed = staged(listed_orders(files), "demand-rows")
+        parsed = self.listed.filter(F.col("status") != "cancelled")
         self.resolution = resolve_pairs(parsed, mappings, blanks, rules, max_tier)
         rows = parsed.join(kept.select("upload_id", "uploaded_at", "file_name", "fingerprint"), "upload_id")
         marked = mark_fresh(rows)
@@ -201,6 +203,13 @@ class DemandImport:
               ("order_count", "deducted_count", "unmapped_count", "skipped_count")],
             F.col("uploaded_at").alias("imported_at"))
 
+    def last_listing(self) -> DataFrame:
+        """``(order_id, status, listed)``: each order's status in the last row that names it, and where that row is."""
+        times = self.fingerprints.filter(~F.col("duplicate")).select("upload_id", "uploaded_at")
+        return (join_small(self.listed, times, "upload_id").groupBy("order_id")
+                .agg(F.max(F.struct(arrival().alias("listed"), "status")).alias("last"))
+                .select("order_id", "last.status", "last.listed"))
+
     def unmapped_rows(self) -> DataFrame:
         """The pending queue: one row per fresh unmatched demand row."""
         return self.fresh.filter(F.col("blank_id").isNull()).select(

@@ -22,11 +22,11 @@ PULL_HOUR = "INTERVAL 9 HOURS"
 
 
 def _place(at: Column | str, source: int, number: Column | str | None = None, tab: str | None = None,
-           row: str | None = None) -> Column:
-    """Where a movement stands in the common time order."""
+           row: str | None = None, order: str | None = None) -> Column:
+    """Where a movement stands in the common time order; no two movements share a place."""
     col = lambda c, kind: (F.col(c) if isinstance(c, str) else F.lit(None) if c is None else c).cast(kind)
     return F.struct(col(at, "timestamp_ntz").alias("at"), F.lit(source).alias("source"), col(number, "bigint").alias("number"),
-                    col(tab, "string").alias("tab"), col(row, "int").alias("row"))
+                    col(tab, "string").alias("tab"), col(row, "int").alias("row"), col(order, "string").alias("order"))
 
 
 def _logged(df: DataFrame, kind: str, movement: str, reference: str | None, reference_id: Column, notes: Column) -> DataFrame:
@@ -61,35 +61,53 @@ def _receipts(events: DataFrame, blanks: DataFrame) -> DataFrame:
 
 def _deductions(files: DataFrame, tabs: DataFrame) -> DataFrame:
     """The matched first rows of all order ids in demand files and tabs."""
-    rows = files.select("order_id", "blank_id", _place("uploaded_at", 1, "upload_id", row="row_no").alias("ord")).unionByName(
+    rows = files.select("order_id", "blank_id", _place("uploaded_at", 1, "upload_id", row="row_no", order="order_id").alias("ord")).unionByName(
         tabs.select("order_id", "blank_id", _place(F.col("pulled_on").cast("timestamp_ntz") + F.expr(PULL_HOUR), 2,
-                                                   tab="tab", row="row_no").alias("ord")))
+                                                   tab="tab", row="row_no", order="order_id").alias("ord")))
     first = (rows.groupBy("order_id").agg(F.min(F.struct("ord", "blank_id")).alias("first"))
              .select("order_id", "first.*", F.lit(-1).alias("quantity")).where("blank_id IS NOT NULL"))
     return _logged(first, "add", "CSV_DEDUCTION", "import_batch", F.col("ord.number"), F.concat(F.lit("Order "), F.col("order_id")))
 
 
+def posted_movements(events: DataFrame, blanks: DataFrame, files: DataFrame, tabs: DataFrame) -> DataFrame:
+    """Counts, receipts and deductions, each with its place ``ord`` in the time order and no balance yet."""
+    return _counts(events).unionByName(_receipts(events, blanks)).unionByName(_deductions(files, tabs))
+
+
+def first_stock(events: DataFrame, blanks: DataFrame) -> DataFrame:
+    """The first stock of new blanks. They have no id yet, so it is logged by name."""
+    return create_blanks(events, blanks).where("initial_qty IS NOT NULL").select(
+        _place("event_at", 0, "seq").alias("ord"), F.lit(None).cast("bigint").alias("blank_id"), "blank_name", "size",
+        F.lit("INITIAL").alias("movement_type"), F.col("initial_qty").cast("bigint").alias("quantity"),
+        F.col("initial_qty").cast("bigint").alias("balance_after"), F.lit(None).cast("string").alias("reference_type"),
+        F.lit(None).cast("bigint").alias("reference_id"), F.lit("Initial stock entry").alias("notes"),
+        F.lit(0).cast("bigint").alias("opening_stock"))
+
+
+def with_balances(moves: DataFrame, opening: DataFrame) -> DataFrame:
+    """:func:`posted_movements` with the stock after each, and counts as differences.
+
+    ``opening`` has ``blank_id, blank_name, size, opening_stock``: the stock
+    before the first of ``moves``. Moves of other blanks are left out.
+    """
+    timeline = stock_timeline(moves.withColumn("chunk", day_number(F.col("ord.at"))), opening)
+    change = F.when(F.col("kind") == "set", F.col("quantity") - F.coalesce("stock_before", F.lit(0))).otherwise(F.col("quantity"))
+    return timeline.withColumn("quantity", change).withColumnRenamed("stock_after", "balance_after").select(
+        "ord", "blank_id", "blank_name", "size", "movement_type", "quantity", "balance_after", "reference_type",
+        "reference_id", "notes", "opening_stock")
+
+
 def timed_movements(events: DataFrame, blanks: DataFrame, files: DataFrame, tabs: DataFrame) -> DataFrame:
     """All movements, numbered from 1 in time order, with their time and the blank's balance after each.
 
     ``files`` and ``tabs`` are demand rows matched to blanks (``blank_id`` NULL
-    if unmatched). New blanks have no id yet, so their first stock is logged by
-    name. Events on unknown blanks or restock orders log nothing.
+    if unmatched). Events on unknown blanks or restock orders log nothing.
     """
-    moves = _counts(events).unionByName(_receipts(events, blanks)).unionByName(_deductions(files, tabs))
-    timeline = stock_timeline(moves.withColumn("chunk", day_number(F.col("ord.at"))),
-                              blanks.select("blank_id", "blank_name", "size", F.col("current_stock").alias("opening_stock")))
-    change = F.when(F.col("kind") == "set", F.col("quantity") - F.coalesce("stock_before", F.lit(0))).otherwise(F.col("quantity"))
-    columns = ["ord", "blank_id", "blank_name", "size", "movement_type", "quantity", "balance_after", "reference_type",
-               "reference_id", "notes"]
-    known = timeline.withColumn("quantity", change).withColumnRenamed("stock_after", "balance_after").select(columns)
-    created = create_blanks(events, blanks).where("initial_qty IS NOT NULL").select(
-        _place("event_at", 0, "seq").alias("ord"), F.lit(None).cast("bigint").alias("blank_id"), "blank_name", "size",
-        F.lit("INITIAL").alias("movement_type"), F.col("initial_qty").alias("quantity"),
-        F.col("initial_qty").alias("balance_after"), F.lit(None).cast("string").alias("reference_type"),
-        F.lit(None).cast("bigint").alias("reference_id"), F.lit("Initial stock entry").alias("notes"))
-    placed = in_global_order(known.unionByName(created).withColumn("one", F.lit(1)), ["ord"], "one", "movements")
-    return placed.select((F.col("position") + 1).alias("movement_id"), *columns[1:], F.col("ord.at").alias("moved_at"))
+    opening = blanks.select("blank_id", "blank_name", "size", F.col("current_stock").alias("opening_stock"))
+    known = with_balances(posted_movements(events, blanks, files, tabs), opening)
+    moves = known.unionByName(first_stock(events, blanks)).drop("opening_stock")
+    placed = in_global_order(moves.withColumn("one", F.lit(1)), ["ord"], "one", "movements")
+    return placed.select((F.col("position") + 1).alias("movement_id"), *moves.columns[1:], F.col("ord.at").alias("moved_at"))
 
 
 def stock_movements(events: DataFrame, blanks: DataFrame, files: DataFrame, tabs: DataFrame) -> DataFrame:

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from loomledger.functions.staging import staged
 from loomledger.operators import catalog as catalog_ops
-from loomledger.operators import catalog_updates, export, ledger, movements, order_actions, stock_sheet_sync, sync_log, triage
+from loomledger.operators import (catalog_updates, demand_corrections, export, ledger, movements, order_actions, stock_sheet_sync,
+                                  sync_log, triage)
 from loomledger.operators import order_reports as reports
 from loomledger.operators import orders as order_ops
 from loomledger.operators.demand import DemandImport
 from loomledger.operators.sheet_import import SheetImport
-from loomledger.plans import orders, stock
+from loomledger.plans import demand, orders, stock
 from loomledger.session import checkpoint_root
 from loomledger.sources import catalog_csv, order_feed
 from loomledger.sources.demand_sheets import parse_demand_sheets
@@ -93,6 +94,18 @@ def run_demand_import(spark: SparkSession, folder: str, out_dir: str | None = No
     return _write(tables, out_dir, dry_run)
 
 
+def run_demand_corrections(spark: SparkSession, folder: str, out_dir: str | None = None,
+                           dry_run: bool = False) -> dict[str, DataFrame]:
+    """Corrections of the upload import: their movements, and every blank's stock with them."""
+    corrections, blanks = demand.corrected_import(spark, folder)
+    corrections = staged(corrections, "corrections")
+    tables = {
+        "correction_movements": demand_corrections.correction_movements(corrections, blanks),
+        "corrected_blanks": demand_corrections.corrected_stock(corrections, blanks),
+    }
+    return _write(tables, out_dir, dry_run)
+
+
 def run_sheet_import(spark: SparkSession, folder: str, out_dir: str | None = None,
                      dry_run: bool = False, day: dt.date | None = None) -> dict[str, DataFrame]:
     """The scheduled import of demand tabs, and the stock it leaves.

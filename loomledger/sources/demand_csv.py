@@ -31,11 +31,10 @@ def parse_local_time(text):
     return F.when(text.rlike(ORDER_DATE), text.try_cast("timestamp_ntz"))
 
 
-def parse_demand_csv(uploads: DataFrame) -> DataFrame:
-    """One typed row per kept data record of every demand upload (repeats included).
+def listed_orders(uploads: DataFrame) -> DataFrame:
+    """One typed row per data record with an order id of every demand upload, cancelled ones and repeats included.
 
-    Values are trimmed, status is lower-cased, and rows with status
-    ``cancelled`` or no order id are dropped; an empty product is kept.
+    Values are trimmed and status is lower-cased; an empty product is kept.
     """
     rows = explode_records(demand_uploads(uploads), "content", ["upload_id"])
     values = {
@@ -52,4 +51,9 @@ def parse_demand_csv(uploads: DataFrame) -> DataFrame:
         F.lower(values["status"]).alias("status"),
         parse_local_time(values["order_date"]).alias("order_date"),
     )
-    return typed.filter((F.col("status") != "cancelled") & (F.col("order_id") != ""))
+    return typed.filter(F.col("order_id") != "")
+
+
+def parse_demand_csv(uploads: DataFrame) -> DataFrame:
+    """:func:`listed_orders` without rows of status ``cancelled``."""
+    return listed_orders(uploads).filter(F.col("status") != "cancelled")
