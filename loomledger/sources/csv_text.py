@@ -7,7 +7,8 @@ blank lines skipped. Splitting is two regular expressions with possessive
 quantifiers, so it runs in linear time in the JVM without backtracking.
 
 A file is one cell, so splitting one file is one task's work; the records it
-yields are ordinary rows that later stages spread out.
+yields are ordinary rows that later stages spread out. Files too large for a
+cell are read from storage by :mod:`loomledger.sources.csv_files`.
 """
 
 from __future__ import annotations
@@ -29,10 +30,14 @@ def strip_bom(content: Column) -> Column:
     return F.regexp_replace(content, r"^\uFEFF", "")
 
 
+def split_records(text: Column) -> Column:
+    """The non-blank records of a text that starts and ends with a record."""
+    return F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 1), lambda r: r != "")
+
+
 def records(content: Column) -> Column:
     """The non-blank records of a file, in file order."""
-    found = F.regexp_extract_all(strip_bom(content), F.lit(_RECORD), 1)
-    return F.filter(found, lambda r: r != "")
+    return split_records(strip_bom(content))
 
 
 def _unquote(field: Column) -> Column:
