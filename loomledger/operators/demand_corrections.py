@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from loomledger.functions.ordering import running_sum
 from loomledger.functions.staging import join_small, staged
+from loomledger.operators.demand import DemandImport
+from loomledger.operators.triage import triage_unmapped
 
 
 def order_corrections(demand: DataFrame, listing: DataFrame, triaged: DataFrame) -> DataFrame:
@@ -36,6 +38,17 @@ def order_corrections(demand: DataFrame, listing: DataFrame, triaged: DataFrame)
         F.when(F.col("correction") == "return", 1).otherwise(-1).cast("bigint").alias("quantity"), "listed")
 
 
+def triaged_queue(imp: DemandImport, events: DataFrame) -> DataFrame:
+    """The import's unmatched queue after operators' map and skip decisions."""
+    known = imp.mappings.select("product", "size").unionByName(imp.learned_mappings().select("product", "size"))
+    return triage_unmapped(imp.unmapped_rows(), events, known)
+
+
+def import_corrections(imp: DemandImport, events: DataFrame) -> DataFrame:
+    """:func:`order_corrections` of an import, with the decisions among ``events``."""
+    return order_corrections(imp.demand(), imp.last_listing(), triaged_queue(imp, events))
+
+
 def correction_movements(corrections: DataFrame, blanks: DataFrame) -> DataFrame:
     """Each correction as a stock movement, in the order of the listings, with the blank's balance after it.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loomledger.operators import demand as demand_ops
-from loomledger.operators import demand_corrections, mapping_suggestions, quality, triage
+from loomledger.operators import demand_corrections, mapping_suggestions, quality
 from loomledger.operators.classify import classify_titles
 from loomledger.operators.matching import resolve_pairs
 from loomledger.sources import demand_csv, product_pages
@@ -83,14 +83,9 @@ def unmapped_queue(spark: SparkSession, folder: str) -> DataFrame:
     return demand_ops.unmapped_queue(queue, t.keyword_rules, t.product_pages)
 
 
-def _triaged(imp: demand_ops.DemandImport, events: DataFrame) -> DataFrame:
-    mappings = imp.mappings.select("product", "size").unionByName(imp.learned_mappings().select("product", "size"))
-    return triage.triage_unmapped(imp.unmapped_rows(), events, mappings)
-
-
 def triage_unmapped(spark: SparkSession, folder: str) -> DataFrame:
     """The unmatched queue after operators' map and skip decisions."""
-    return _triaged(_import(spark, folder), Tables(spark, folder).inventory_events)
+    return demand_corrections.triaged_queue(_import(spark, folder), Tables(spark, folder).inventory_events)
 
 
 def suggest_mappings(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,16 +96,9 @@ def suggest_mappings(spark: SparkSession, folder: str) -> DataFrame:
     return mapping_suggestions.suggest_mappings(imp.unmapped_rows(), saved)
 
 
-def corrected_import(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Corrections of the imported demand, and the blanks with the stock that the import left."""
-    imp = _import(spark, folder)
-    triaged = _triaged(imp, Tables(spark, folder).inventory_events)
-    return demand_corrections.order_corrections(imp.demand(), imp.last_listing(), triaged), imp.closing_stock()
-
-
 def demand_stock_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Units to put back for orders cancelled after the import, and to deduct for products mapped after it."""
-    return corrected_import(spark, folder)[0].drop("listed")
+    return demand_corrections.import_corrections(_import(spark, folder), Tables(spark, folder).inventory_events).drop("listed")
 
 
 def validate_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from loomledger.operators import order_reports as reports
 from loomledger.operators import orders as order_ops
 from loomledger.operators.demand import DemandImport
 from loomledger.operators.sheet_import import SheetImport
-from loomledger.plans import demand, orders, stock
+from loomledger.plans import orders, stock
 from loomledger.session import checkpoint_root
 from loomledger.sources import catalog_csv, order_feed
 from loomledger.sources.demand_sheets import parse_demand_sheets
@@ -97,8 +97,9 @@ def run_demand_import(spark: SparkSession, folder: str, out_dir: str | None = No
 def run_demand_corrections(spark: SparkSession, folder: str, out_dir: str | None = None,
                            dry_run: bool = False) -> dict[str, DataFrame]:
     """Corrections of the upload import: their movements, and every blank's stock with them."""
-    corrections, blanks = demand.corrected_import(spark, folder)
-    corrections = staged(corrections, "corrections")
+    t = Tables(spark, folder)
+    imp = DemandImport(t.csv_uploads, t.sku_mappings, t.blanks, t.keyword_rules)
+    corrections, blanks = staged(demand_corrections.import_corrections(imp, t.inventory_events), "corrections"), imp.closing_stock()
     tables = {
         "correction_movements": demand_corrections.correction_movements(corrections, blanks),
         "corrected_blanks": demand_corrections.corrected_stock(corrections, blanks),
