@@ -95,6 +95,7 @@ def _tokenize(path: str):
 def _cut(length: int):
     def run(batches):
         import pyarrow as pa
+        encoder.cache_clear()  # all texts are encoded; a worker would hold its remembered words through later work
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "padded_length"]
         for batch in batches:
             for lo in range(0, batch.num_rows, 1000):

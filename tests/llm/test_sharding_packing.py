@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loomledger.llm import packing, sharding
-from loomledger.llm.tokens import tokenizer_path
+from loomledger.llm.tokens import encoder, tokenizer_path
 
 #: Texts made up for the test, odd ones included.
 TEXTS = ["The quick brown fox", None, "", " ", "a", "Numbers 12,345 and it's O'Neil\x1cend x", "Übeŕ café é",
@@ -72,3 +72,9 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert sharding.byte_shards(none, 4).count() == 0
     assert packing.pack(none).count() == 0
+
+
+def test_workers_forget_words_once_texts_are_encoded():
+    assert encoder(tokenizer_path()).encode("some words") and encoder.cache_info().currsize
+    assert list(packing._cut(8)(iter([]))) == []
+    assert encoder.cache_info().currsize == 0
