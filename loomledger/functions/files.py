@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """Names in the folder ``path``; none if it doesn't exist."""
-    fs, folder = _file_system(spark, path)
+    fs, folder = file_system(spark, path)
     return [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small file; fails if ``path`` exists, so of two writers only one succeeds."""
-    fs, target = _file_system(spark, path)
+    fs, target = file_system(spark, path)
     out = fs.create(target, False)
     try:
         out.write(text.encode())
