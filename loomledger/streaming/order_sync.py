@@ -15,6 +15,8 @@ failure facts; other stores' rows go through untouched.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,8 +69,8 @@ class OrderState:
     def _parts(self, table: str) -> DataFrame:
         return read_parts(self.spark, self.state_dir, table, self.before_epoch)
 
-    def orders(self) -> DataFrame:
-        return order_ops.order_snapshot(self._parts("orders"))
+    def orders(self, fields: Sequence[str] = order_ops.ORDER_FIELDS) -> DataFrame:
+        return order_ops.whole_orders(self._parts("orders"), fields)
 
     def lines(self) -> DataFrame:
         return order_ops.finish_lines(order_ops.merge_line_partials(self._parts("lines")))

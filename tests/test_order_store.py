@@ -130,3 +130,10 @@ def test_stock_counts_equal_a_plain_search(spark, odd):
         earlier = [m for m in moves[held[0][0]] if m[1] <= pulled[r.sheet_id]]
         ledger = max(earlier)[2] if earlier else held[0][1]
         assert (r.blank_id, r.ledger_stock, r.variance) == (held[0][0], ledger, r.counted - (ledger or 0))
+
+
+def test_whole_orders_equal_the_snapshot(fetches):
+    counted = fetches.where("status = 'ok'")
+    assert rows(order_ops.whole_orders(counted)) == rows(order_ops.order_snapshot(counted))
+    few = ["created_at", "total_price"]
+    assert rows(order_ops.whole_orders(counted, few)) == rows(order_ops.order_snapshot(counted).select(*KEY, *few, "synced_at"))
