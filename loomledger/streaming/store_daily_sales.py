@@ -20,14 +20,16 @@ from loomledger.streaming.epochs import table_dir, write_epoch
 
 STORE_DAY = ["store_prefix", "day"]
 FIGURES = ["orders", "sales", "customers"]
+#: The order fields that the figures depend on.
+READ = ["created_at", "financial_status", "cancelled_at", "total_price", "customer_id"]
 
 
 def process_batch(batch: DataFrame, epoch_id: int, state_dir: str) -> None:
     order_sync.process_batch(batch, epoch_id, state_dir)
     spark = batch.sparkSession
     changed = spark.read.parquet(f"{table_dir(state_dir, 'orders')}/epoch={epoch_id}").select(*ORDER_KEY)
-    before = order_sync.OrderState(spark, state_dir, epoch_id).orders()
-    now = order_sync.OrderState(spark, state_dir, epoch_id + 1).orders()
+    before = order_sync.OrderState(spark, state_dir, epoch_id).orders(READ)
+    now = order_sync.OrderState(spark, state_dir, epoch_id + 1).orders(READ)
     days = (before.unionByName(now).join(changed, ORDER_KEY, "left_semi")
             .select("store_prefix", order_day().alias("day")).distinct())
     on_days = now.alias("o").join(days.alias("d"), F.col("o.store_prefix").eqNullSafe(F.col("d.store_prefix"))
