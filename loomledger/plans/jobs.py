@@ -53,7 +53,7 @@ def run_order_sync(spark: SparkSession, folder: str, out_dir: str | None = None,
     fetches = staged(order_feed.typed_fetches(t.order_payloads), "order-fetches")
     counted = fetches.filter(F.col("status") == "ok")
     tables = {
-        "shop_orders": order_ops.order_snapshot(counted),
+        "shop_orders": order_ops.whole_orders(counted),
         "order_items": order_ops.line_items_snapshot(counted),
         "fulfillments": order_ops.fulfillments_snapshot(counted),
         "stores": sync_log.store_sync_state(fetches, t.store_registry),
